@@ -30,7 +30,7 @@ from retention_analytics.sources.tables import (
 )
 from retention_analytics.storage import run_dir
 
-_lock = threading.Lock()
+_lock = threading.RLock()
 _built: dict[tuple[str, str, str], str] = {}
 
 
