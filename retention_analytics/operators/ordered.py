@@ -30,10 +30,15 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 
 
-def _num_chunks(df: DataFrame, num_chunks: int | None) -> int:
+ROWS_PER_CHUNK = 1_000_000
+MAX_CHUNKS = 4096
+
+
+def _num_chunks(df: DataFrame, num_chunks: int | None, n: int) -> int:
+    """Requested chunk count, or one chunk per ``ROWS_PER_CHUNK`` rows (at most ``MAX_CHUNKS``)."""
     if num_chunks:
         return num_chunks
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(MAX_CHUNKS, -(-n // ROWS_PER_CHUNK)))
 
 
 def _order_cols(order: Sequence[str], descending: bool) -> list[Column]:
@@ -46,14 +51,15 @@ def _sort_key(keys: Sequence[str], order: Sequence[str], descending: bool) -> li
 
 
 def _boundaries(
-    df: DataFrame, parts: list[Column], num_chunks: int, samples_per_chunk: int, seed: int
+    df: DataFrame, parts: list[Column], num_chunks: int | None, samples_per_chunk: int, seed: int
 ) -> list[tuple]:
-    """Sorted sort-key values that cut a sample of ``df`` into ``num_chunks`` equal pieces.
+    """Sorted sort-key values that cut a sample of ``df`` into equal pieces.
 
     At most about ``num_chunks * samples_per_chunk`` sampled keys reach the
     driver, however large ``df`` is.
     """
     n = df.count()
+    num_chunks = _num_chunks(df, num_chunks, n)
     if n == 0 or num_chunks <= 1:
         return []
     fraction = min(1.0, samples_per_chunk * num_chunks / n)
@@ -89,7 +95,7 @@ def range_chunks(
     """
     parts = _sort_key(keys, order, descending)
     types = [df.select(p).schema.fields[0].dataType for p in parts]
-    cuts = _boundaries(df, parts, _num_chunks(df, num_chunks), samples_per_chunk, seed)
+    cuts = _boundaries(df, parts, num_chunks, samples_per_chunk, seed)
     key = F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
     def literal(cut: tuple) -> Column:

@@ -54,7 +54,8 @@ def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{run_dir(spark, tables_dir)}/{name}"
 
 
-def _once(spark: SparkSession, tables_dir: str, name: str, build) -> str:
+def once(spark: SparkSession, tables_dir: str, name: str, build) -> str:
+    """Run ``build(path)`` the first time table ``name`` is needed in this application."""
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), name)
     with _lock:
         if key not in _built:
@@ -70,7 +71,7 @@ def validated_path(spark: SparkSession, tables_dir: str) -> str:
     def build(path: str) -> None:
         write_validated(validate_traces(raw_traces(spark, tables_dir)), path)
 
-    return _once(spark, tables_dir, "validated_traces", build)
+    return once(spark, tables_dir, "validated_traces", build)
 
 
 def validated_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,4 +95,4 @@ def sequence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build(path: str) -> None:
         trace_sequence_features(curated_traces(spark, tables_dir)).write.mode("overwrite").parquet(path)
 
-    return spark.read.parquet(_once(spark, tables_dir, "trace_sequence_features", build))
+    return spark.read.parquet(once(spark, tables_dir, "trace_sequence_features", build))
