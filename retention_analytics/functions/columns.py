@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Right-closed time-gap buckets in hours, as (label, lower, upper): a gap g
 # falls in the bucket with lower < g <= upper.  0 and gaps above 168 h have none.
@@ -67,7 +68,7 @@ def normalized_language(c: Column | str = "learning_language") -> Column:
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normal form (composed accents)."""
     return s.str.normalize("NFC")
