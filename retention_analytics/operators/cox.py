@@ -22,6 +22,8 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,48 +53,218 @@ def _pairs(p: int) -> list[tuple[int, int]]:
     return [(j, k) for j in range(p) for k in range(j, p)]
 
 
+def _layout(p: int) -> dict[str, slice]:
+    """Positions in the packed per-duration vector of sums."""
+    q = p * (p + 1) // 2
+    names = [("a0", 1), ("e0", 1), ("xbs", 1), ("d", 1), ("a1", p), ("e1", p), ("xs", p), ("a2", q), ("e2", q)]
+    out, at = {}, 0
+    for name, width in names:
+        out[name] = slice(at, at + width)
+        at += width
+    out["_width"] = slice(0, at)
+    return out
+
+
+def _duration_partials(covs: list[str], b: np.ndarray, shift: float):
+    """mapInPandas body: per batch, sums per distinct duration packed in one array."""
+    p = len(covs)
+    lay = _layout(p)
+    ju, ku = np.triu_indices(p)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[covs].to_numpy(dtype=float).reshape(len(pdf), p)
+            xb = x @ b
+            w = np.exp(xb - shift)
+            ev = pdf["event"].to_numpy(dtype=float) == 1.0
+            evf = ev.astype(float)
+            keys, inv = np.unique(pdf["duration"].to_numpy(dtype=float), return_inverse=True)
+            g = len(keys)
+            vec = np.zeros((g, lay["_width"].stop))
+
+            def add(name, values):
+                sl = lay[name]
+                if values.ndim == 1:
+                    vec[:, sl.start] = np.bincount(inv, values, minlength=g)
+                else:
+                    for c in range(values.shape[1]):
+                        vec[:, sl.start + c] = np.bincount(inv, values[:, c], minlength=g)
+
+            xx = x[:, ju] * x[:, ku]
+            add("a0", w)
+            add("e0", w * evf)
+            add("xbs", xb * evf)
+            add("d", evf)
+            add("a1", x * w[:, None])
+            add("e1", x * (w * evf)[:, None])
+            add("xs", x * evf[:, None])
+            add("a2", xx * w[:, None])
+            add("e2", xx * (w * evf)[:, None])
+            yield pd.DataFrame({"duration": keys, "s": list(vec)})
+
+    return run
+
+
+def _combine_durations(batches):
+    """mapInPandas body on a range partition: one packed row per duration, ascending."""
+    frames = [pdf for pdf in batches if not pdf.empty]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    keys, inv = np.unique(pdf["duration"].to_numpy(dtype=float), return_inverse=True)
+    vals = np.stack(pdf["s"].to_numpy())
+    out = np.zeros((len(keys), vals.shape[1]))
+    np.add.at(out, inv, vals)
+    yield pd.DataFrame({"duration": keys, "s": list(out)})
+
+
+def _risk_totals(p: int):
+    lay = _layout(p)
+    cols = np.r_[lay["a0"], lay["a1"], lay["a2"]]
+
+    def run(batches):
+        tot = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            part = np.stack(pdf["s"].to_numpy())[:, cols].sum(axis=0)
+            tot = part if tot is None else tot + part
+            pid = int(pdf["pid"].iloc[0])
+        if tot is not None:
+            yield pd.DataFrame({"pid": [pid], "t": [tot]})
+
+    return run
+
+
+def _risk_rows(p: int, offsets: dict[int, np.ndarray], block: int):
+    """mapInPandas body: risk-set sums of each event duration, one row per block of ties."""
+    lay = _layout(p)
+    cols = np.r_[lay["a0"], lay["a1"], lay["a2"]]
+    ecols = np.r_[lay["e0"], lay["e1"], lay["e2"]]
+
+    def run(batches):
+        frames = [pdf for pdf in batches if not pdf.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values("duration", kind="stable")
+        vals = np.stack(pdf["s"].to_numpy())
+        pid = int(pdf["pid"].iloc[0])
+        risk = np.cumsum(vals[::-1, cols], axis=0)[::-1] + offsets.get(pid, 0.0)
+        d = vals[:, lay["d"].start].round().astype(np.int64)
+        keep = d > 0
+        risk, vals, d = risk[keep], vals[keep], d[keep]
+        nblk = -(-d // block)
+        idx = np.repeat(np.arange(len(d)), nblk)
+        first = np.r_[0, np.cumsum(nblk)[:-1]]
+        blk = np.arange(len(idx)) - np.repeat(first, nblk)
+        start = blk * block
+        stop = np.minimum(start + block, d[idx])
+        head = np.where(blk[:, None] == 0, vals[idx][:, np.r_[lay["xbs"], lay["xs"]]], 0.0)
+        yield pd.DataFrame(
+            {
+                "d": d[idx],
+                "l0": start,
+                "l1": stop,
+                "r": list(risk[idx]),
+                "e": list(vals[idx][:, ecols]),
+                "h": list(head),
+            }
+        )
+
+    return run
+
+
+def _efron_terms(p: int, chunk: int = 65536):
+    """mapInPandas body: Efron log-likelihood, score and information summed per task."""
+    q = p * (p + 1) // 2
+    ju, ku = np.triu_indices(p)
+
+    def run(batches):
+        acc = np.zeros(3 + p + q)
+        seen = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seen = True
+            r = np.stack(pdf["r"].to_numpy())
+            e = np.stack(pdf["e"].to_numpy())
+            h = np.stack(pdf["h"].to_numpy())
+            acc[1] += h[:, 0].sum()
+            acc[3 : 3 + p] += h[:, 1:].sum(axis=0)
+            d = pdf["d"].to_numpy(dtype=np.int64)
+            l0 = pdf["l0"].to_numpy(dtype=np.int64)
+            l1 = pdf["l1"].to_numpy(dtype=np.int64)
+            acc[2] += np.where(l0 == 0, d, 0).sum()
+            counts = l1 - l0
+            row = np.repeat(np.arange(len(d)), counts)
+            offs = np.arange(len(row)) - np.repeat(np.r_[0, np.cumsum(counts)[:-1]], counts)
+            for at in range(0, len(row), chunk):
+                i = row[at : at + chunk]
+                f = (l0[i] + offs[at : at + chunk]) / d[i]
+                phi = r[i, 0] - f * e[i, 0]
+                m = (r[i, 1 : 1 + p] - f[:, None] * e[i, 1 : 1 + p]) / phi[:, None]
+                acc[0] += np.log(phi).sum()
+                acc[3 : 3 + p] -= m.sum(axis=0)
+                second = (r[i, 1 + p :] - f[:, None] * e[i, 1 + p :]) / phi[:, None]
+                acc[3 + p :] += (second - m[:, ju] * m[:, ku]).sum(axis=0)
+        if seen:
+            yield pd.DataFrame({"v": [acc]})
+
+    return run
+
+
 def _step_sums(frame: DataFrame, covs: list[str], b: np.ndarray, shift: float) -> dict[str, float]:
-    """Partial log-likelihood, score and information at ``b`` (shifted weights)."""
+    """Partial log-likelihood, score and information at ``b`` (shifted weights).
+
+    Work per step: per-task partial sums by duration (map-side combine), a
+    range shuffle on duration that brings each duration's partials (at most
+    one per batch) together, a suffix sum across range partitions through
+    one small total per partition, and the Efron terms over blocks of tied
+    events spread round-robin over tasks.
+    """
+    spark = frame.sparkSession
     p = len(covs)
-    x = [F.col(c).cast("double") for c in covs]
-    xb = sum((F.lit(float(b[j])) * x[j] for j in range(p)), F.lit(0.0))
-    w = F.exp(xb - F.lit(shift))
-    ev = F.col("event") == 1
-    pairs = _pairs(p)
-    aggs = [F.sum(w).alias("a0"), F.sum(F.when(ev, w)).alias("e0"), F.count_if(ev).alias("d")]
-    aggs += [F.sum(w * x[j]).alias(f"a1_{j}") for j in range(p)]
-    aggs += [F.sum(F.when(ev, w * x[j])).alias(f"e1_{j}") for j in range(p)]
-    aggs += [F.sum(w * x[j] * x[k]).alias(f"a2_{j}_{k}") for j, k in pairs]
-    aggs += [F.sum(F.when(ev, w * x[j] * x[k])).alias(f"e2_{j}_{k}") for j, k in pairs]
-    aggs += [F.sum(F.when(ev, x[j])).alias(f"xs_{j}") for j in range(p)]
-    aggs.append(F.sum(F.when(ev, xb)).alias("xbs"))
-    per = frame.groupBy(F.col("duration").cast("double").alias("duration")).agg(*aggs)
-    sums = {"r0": F.col("a0")}
-    sums.update({f"r1_{j}": F.col(f"a1_{j}") for j in range(p)})
-    sums.update({f"r2_{j}_{k}": F.col(f"a2_{j}_{k}") for j, k in pairs})
-    risk = prefix_sums(per, [], ["duration"], sums, descending=True).where(F.col("d") > 0)
-    blocks = risk.withColumn(
-        "_blk", F.explode(F.sequence(F.lit(0), F.ceil(F.col("d") / EFRON_BLOCK).cast("int") - 1))
-    ).repartition("duration", "_blk")
-    start = F.col("_blk") * EFRON_BLOCK
-    stop = F.least(start + EFRON_BLOCK, F.col("d")) - 1
-    steps = blocks.withColumn("_l", F.explode(F.sequence(start.cast("long"), stop.cast("long"))))
-    frac = F.col("_l").cast("double") / F.col("d").cast("double")
-    phi = F.col("r0") - frac * F.col("e0")
-    m = [(F.col(f"r1_{j}") - frac * F.col(f"e1_{j}")) / phi for j in range(p)]
-    first = F.col("_l") == 0
-    out = [
-        F.sum(F.log(phi)).alias("log_phi"),
-        F.sum(F.when(first, F.col("xbs"))).alias("xbs"),
-        F.sum(F.when(first, F.col("d"))).alias("events"),
-    ]
-    out += [F.sum(F.when(first, F.col(f"xs_{j}")) - m[j]).alias(f"g_{j}") for j in range(p)]
-    out += [
-        F.sum((F.col(f"r2_{j}_{k}") - frac * F.col(f"e2_{j}_{k}")) / phi - m[j] * m[k]).alias(f"i_{j}_{k}")
-        for j, k in pairs
-    ]
-    row = steps.agg(*out).first().asDict()
-    return {k: (0.0 if v is None else float(v)) for k, v in row.items()}
+    q = p * (p + 1) // 2
+    k = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = "duration double, s array<double>"
+    rows = frame.select(
+        F.col("duration").cast("double").alias("duration"),
+        F.col("event").cast("double").alias("event"),
+        *[F.col(c).cast("double").alias(c) for c in covs],
+    )
+    partials = rows.mapInPandas(_duration_partials(covs, b, shift), packed)
+    per = (
+        partials.repartitionByRange(k, "duration")
+        .mapInPandas(_combine_durations, packed)
+        .withColumn("pid", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        totals = {
+            int(r["pid"]): np.array(r["t"])
+            for r in per.mapInPandas(_risk_totals(p), "pid int, t array<double>").collect()
+        }
+        width = 1 + p + q
+        offsets, running = {}, np.zeros(width)
+        for pid in sorted(totals, reverse=True):
+            offsets[pid] = running.copy()
+            running = running + totals[pid]
+        risk = per.mapInPandas(
+            _risk_rows(p, offsets, EFRON_BLOCK),
+            "d long, l0 long, l1 long, r array<double>, e array<double>, h array<double>",
+        )
+        parts = risk.repartition(k).mapInPandas(_efron_terms(p), "v array<double>").collect()
+    finally:
+        per.unpersist()
+    acc = np.zeros(3 + p + q)
+    for r in parts:
+        acc += np.array(r["v"])
+    out = {"log_phi": float(acc[0]), "xbs": float(acc[1]), "events": float(acc[2])}
+    out.update({f"g_{j}": float(acc[3 + j]) for j in range(p)})
+    out.update({f"i_{j}_{k2}": float(acc[3 + p + t]) for t, (j, k2) in enumerate(_pairs(p))})
+    return out
 
 
 def _unpack(sums: dict[str, float], p: int, shift: float) -> tuple[float, np.ndarray, np.ndarray]:
