@@ -56,3 +56,11 @@ UNION ALL
 SELECT check_name, CAST(COALESCE(n, 0) AS BIGINT)
 FROM checks LEFT JOIN counts ON counts.outcome = checks.check_name
 """
+
+# The practice log as a CSV round trip returns it: NaN recall shares become NULL.
+TRACE_CSV_ROUND_TRIP_SQL = """
+SELECT trace_id, CASE WHEN isnan(p_recall) THEN NULL ELSE p_recall END AS p_recall, timestamp, delta,
+       user_id, learning_language, ui_language, lexeme_id, lexeme_string, history_seen,
+       history_correct, session_seen, session_correct, logged_at
+FROM practice_traces
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retention_analytics.operators import ingest
 from retention_analytics.plans import context
+from retention_analytics.sources import csv
 from retention_analytics.sources.tables import TRACE_COLUMNS
 
 
@@ -35,3 +36,12 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.validation_report(
         context.raw_traces(spark, tables_dir), context.validated_traces(spark, tables_dir)
     )
+
+
+def read_trace_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the whole practice log as CSV under the run folder and read it back typed."""
+
+    def build(path: str) -> None:
+        csv.write_trace_csv(context.raw_traces(spark, tables_dir), path)
+
+    return csv.read_trace_csv(spark, context.once(spark, tables_dir, "practice_traces_csv", build))
