@@ -1,5 +1,5 @@
-"""Streaming jobs over the practice log (continuous ingest and incrementally updated metrics).
+"""Streaming jobs over the practice log.
 
-Not built yet; the batch jobs in :mod:`retention_analytics.plans` compute the same results over a
-whole table.
+:mod:`retention_analytics.streaming.ingest` ingests files as they arrive, with the batch ingest's
+validation and deduplication, and survives restarts.
 """
