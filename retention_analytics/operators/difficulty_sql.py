@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the item-difficulty queries."""
+"""SQL (DuckDB dialect) stating the results of the item-difficulty queries."""
 
 from retention_analytics.operators.ingest_sql import CURATED_TRACES_CTES
 

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the curated trace table and its checks.
+"""SQL (DuckDB dialect) stating the results of the curated trace table and its checks.
 
 ``CURATED_TRACES_SQL`` is a set of CTEs over the raw ``practice_traces`` view
-ending in ``curated``; the reference SQL of other queries starts with it.
+ending in ``curated``; the SQL of other jobs starts with it.
 """
 
 # CTEs: raw rows with NaN as NULL, the first broken rule, and the curated rows.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for model inputs and the external recall scores."""
+"""SQL (DuckDB dialect) stating the results of the model-input and external-score queries."""
 
 from retention_analytics.operators.ingest_sql import CURATED_TRACES_CTES
 

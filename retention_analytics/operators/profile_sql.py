@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profile, correlation and distribution queries."""
+"""SQL (DuckDB dialect) stating the results of the profile, correlation and distribution queries."""
 
 from retention_analytics.operators.ingest_sql import CURATED_TRACES_CTES
 

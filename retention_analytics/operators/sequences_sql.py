@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-learner sequence queries."""
+"""SQL (DuckDB dialect) stating the results of the per-learner sequence queries."""
 
 from retention_analytics.operators.ingest_sql import CURATED_TRACES_CTES
 

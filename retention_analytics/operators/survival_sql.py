@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the retention-curve queries."""
+"""SQL (DuckDB dialect) stating the results of the retention-curve queries."""
 
 from retention_analytics.operators.sequences_sql import SEQUENCE_CTES
 

@@ -109,7 +109,7 @@ def language_dummies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """80/20 split of a 1% sample of the model frame, as the reference draws it."""
+    """80/20 split of a 1% sample of the model frame."""
     sample = sampling.sample_fraction(model_frame(spark, tables_dir), 0.01, seed=SEED)
     return sampling.train_test_split(sample, 0.2, seed=SEED).select("trace_id", "split")
 
