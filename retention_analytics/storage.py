@@ -3,13 +3,15 @@
 Jobs write intermediate and result tables under the shared folder that the
 cluster names in ``spark.checkpoint.dir``; that folder must be visible to every
 executor (HDFS, S3, a shared mount).  The same folder serves ``checkpoint()``.
-Without that setting the session's warehouse folder is used.
+Where it is not set, a session on one machine gets a temporary folder; on a
+cluster that is an error, as executors would write to their own disks.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -23,19 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
-        return warehouse.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the shared folder."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
+    if sc.master.split("[")[0] == "local":
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spark-shared-"))
+        return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def run_dir(spark: SparkSession, tables_dir: str) -> str:
