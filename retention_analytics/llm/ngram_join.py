@@ -115,6 +115,23 @@ def _signatures(size: int, percent: int, counts):
     return sign
 
 
+def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a range of n-grams whose n-gram another row has too.
+
+    The first and the last n-gram of the range stay, as they may go on in the next one.
+    """
+    parts = [b for b in batches if b.num_rows]
+    if not parts:
+        return
+    table = pa.Table.from_batches(parts)
+    grams = table.column("gram").to_numpy()
+    order = np.argsort(grams, kind="stable")
+    ordered = grams[order]
+    same = ordered[1:] == ordered[:-1]
+    keep = np.append(True, same) | np.append(same, True)
+    yield from table.take(order[keep]).to_batches(max_chunksize=50_000)
+
+
 def _sets(size: int):
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,8 +160,12 @@ def _sketches_agree(percent: int) -> Column:
     return differ * (100 + percent) <= (100 - percent) * (F.col("x_n") + F.col("y_n"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough; only their documents' sets are built."""
+    pairs = written(pairs, "candidate-pairs")
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    involved = texts.join(written(involved, "candidates"), "doc_id")
+    sets = written(involved.mapInArrow(_sets(size), "doc_id long, grams array<long>"), "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("a_grams"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("b_grams"))
     both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("a_grams", "b_grams")))
@@ -170,13 +191,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         texts.mapInArrow(_signatures(size, percent, counts), f"{schema}, prefix array<long>"), "shingle-signatures"
     )
     equal = signed_docs.where("n > 0").groupBy("key1", "key2").agg(F.min("doc_id").alias("first_doc"))
-    first = signed_docs.join(equal.select(F.col("first_doc").alias("doc_id")), "doc_id")
-    grams = first.select("doc_id", "n", F.posexplode("prefix").alias("pos", "gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1").select("gram")
-    grams = written(grams.join(shared, "gram"), "shared-prefixes")
+    members = signed_docs.select("doc_id", "n", "key1", "key2").join(equal, ["key1", "key2"], "left")
+    copies = written(members.where("doc_id <> first_doc").select("doc_id").distinct(), "equal-sets")
+    first = signed_docs.where("n > 0").join(copies, "doc_id", "left_anti")
+    grams = first.select(F.posexplode("prefix").alias("pos", "gram"), "doc_id", "n")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grams = grams.repartitionByRange(buckets, "gram", "doc_id").mapInArrow(_with_neighbours, grams.schema)
+    grams = written(grams, "shared-prefixes")
     sketches = signed_docs.select("doc_id", *_SKETCH).dropDuplicates(["doc_id"])
-    involved = grams.select("doc_id").distinct()
-    sets = written(texts.join(involved, "doc_id").mapInArrow(_sets(size), "doc_id long, grams array<long>"), "shingle-sets")
 
     # The document with the rarest n-grams behind it stands for its group.
     centre = grams.groupBy("gram").agg(F.min(F.struct("pos", "doc_id", "n")).alias("y")).select("gram", "y.*")
@@ -184,7 +206,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     pairs = near.where(_may_link(percent)).select("x_doc_id", "x_n", "y_doc_id", "y_n").distinct()
     pairs = pairs.join(_side(sketches, "x"), "x_doc_id").join(_side(sketches, "y"), "y_doc_id")
     pairs = _ordered_pairs(pairs.where(_sketches_agree(percent)))
-    links = written(_verified(pairs, sets, percent), "links-to-centres")
+    links = written(_verified(texts, pairs, size, percent), "links-to-centres")
     groups = connected_components(links)
 
     labelled = grams.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -200,10 +222,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         & _may_link(percent)
         & _sketches_agree(percent),
     )
-    more = _verified(_ordered_pairs(met), sets, percent)
+    more = _verified(texts, _ordered_pairs(met), size, percent)
     groups = connected_components(links.unionByName(more))
 
-    members = signed_docs.select("doc_id", "n", "key1", "key2").join(equal, ["key1", "key2"], "left")
     found = members.join(groups.withColumnRenamed("node", "first_doc"), "first_doc", "left")
     return found.select(
         "doc_id",
