@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retention_analytics.functions.columns import round_half_even
 from retention_analytics.operators.stats import exact_quantiles
+from retention_analytics.storage import written
 
 BOX_FEATURES = ["recall_mean", "recall_var", "session_seen_mean"]
 
@@ -42,7 +43,6 @@ def kmeans_segments(
     runs: int = 10,
     seed: int = 42,
     max_iter: int = 300,
-    refine_steps: int = 50,
 ) -> DataFrame:
     """Cluster index per ``user_id``: best of ``runs`` k-means fits, then refined to stability."""
     data = VectorAssembler(inputCols=features, outputCol="features").transform(scaled).cache()
@@ -54,18 +54,18 @@ def kmeans_segments(
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
     data.unpersist()
     centers = best[1]
-    points = scaled.select("user_id", *features).cache()
-    assigned = points.withColumn("cluster", _nearest(features, centers))
-    for _ in range(refine_steps):
+    points = written(scaled.select("user_id", *features), "scaled-profiles")
+    while True:
+        nearest = _nearest(features, centers)
         means = {
             r["cluster"]: [r[f] for f in features]
-            for r in assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in features]).collect()
+            for r in points.groupBy(nearest.alias("cluster")).agg(*[F.avg(f).alias(f) for f in features]).collect()
         }
-        new_centers = [means.get(i, centers[i]) for i in range(len(centers))]
-        if new_centers == centers:
+        centers = [means.get(i, centers[i]) for i in range(len(centers))]
+        # Averages may differ in the last digit from run to run; segments settle.
+        if not points.where(_nearest(features, centers) != nearest).head(1):
             break
-        centers = new_centers
-        assigned = points.withColumn("cluster", _nearest(features, centers))
+    assigned = points.withColumn("cluster", nearest)
     return assigned.select("user_id", "cluster")
 
 

@@ -328,6 +328,8 @@ def fit_cox(
         if moved < tol:
             converged = True
             break
+    if not converged:
+        raise RuntimeError(f"the Cox fit has not converged after {max_iter} steps; its last step moved {moved}")
     cov = np.linalg.inv(info + lam * np.eye(p)) if p else np.zeros((0, 0))
     events = int(frame.where(F.col("event") == 1).count())
     return CoxFit(covs, b, cov, ll, n, events, it, converged, dropped)
@@ -530,3 +532,19 @@ def cox_frame_long(wide: DataFrame, covs: list[str]) -> DataFrame:
 def linear_score(covs: list[str], coef) -> Column:
     """x.b for fitted coefficients."""
     return sum((F.lit(float(b)) * F.col(c) for c, b in zip(covs, coef)), F.lit(0.0))
+
+
+def baseline_survival(frame: DataFrame, fit: CoxFit) -> DataFrame:
+    """Baseline curve of a fitted model (Breslow): one row per distinct duration.
+
+    The survival of a trace with covariates x is ``baseline_survival`` to the
+    power exp(x . b).
+    """
+    score = sum((F.col(c) * F.lit(float(b)) for c, b in zip(fit.covariates, fit.coef)), F.lit(0.0))
+    times = frame.groupBy(F.col("duration").cast("double").alias("time")).agg(
+        F.sum(F.col("event").cast("bigint")).alias("_events"), F.sum(F.exp(score)).alias("_risk")
+    )
+    at_risk = prefix_sums(times, [], ["time"], {"_at_risk": F.col("_risk")}, descending=True)
+    hazard = at_risk.withColumn("_hazard", F.col("_events") / F.col("_at_risk"))
+    curve = prefix_sums(hazard, [], ["time"], {"cumulative_hazard": F.col("_hazard")})
+    return curve.select("time", "cumulative_hazard", F.exp(-F.col("cumulative_hazard")).alias("baseline_survival"))

@@ -17,7 +17,6 @@ PREDICTION_FEATURES = [
     "session_seen",
     "session_correct",
 ]
-MAX_LEVELS = 1000
 
 
 def model_frame(traces: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
@@ -38,33 +37,18 @@ def model_frame_with_predictions(frame: DataFrame, latest: DataFrame, model_vers
 
 
 def language_levels(traces: DataFrame, column: str = "learning_language") -> list[str]:
-    """Sorted distinct non-NULL levels; fails beyond ``MAX_LEVELS`` instead of pulling a big list."""
-    levels = (
-        traces.where(F.col(column).isNotNull())
-        .select(column)
-        .distinct()
-        .orderBy(column)
-        .limit(MAX_LEVELS + 1)
-        .collect()
-    )
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_LEVELS} levels")
-    return [r[column] for r in levels]
+    """Sorted distinct non-NULL levels."""
+    levels = traces.where(F.col(column).isNotNull()).select(column).distinct().orderBy(column)
+    return [r[column] for r in levels.collect()]
 
 
 def language_dummies(traces: DataFrame, levels: list[str], column: str = "learning_language") -> DataFrame:
     """Long-form indicators, one row per (trace, level) for every level but the first."""
-    if len(levels) < 2:
-        return traces.sparkSession.createDataFrame([], "trace_id bigint, column_name string, value int")
-    entries = [
-        F.struct(
-            F.lit(f"lang_{lv}").alias("column_name"),
-            F.when(F.col(column) == lv, 1).otherwise(0).alias("value"),
-        )
-        for lv in levels[1:]
-    ]
-    return traces.select("trace_id", F.explode(F.array(*entries)).alias("e")).select(
-        "trace_id", "e.column_name", F.col("e.value").cast("int").alias("value")
+    names = F.lit(levels[1:]) if len(levels) > 1 else F.array().cast("array<string>")
+    return traces.select("trace_id", F.col(column).alias("_level"), F.explode(names).alias("_name")).select(
+        "trace_id",
+        F.concat(F.lit("lang_"), "_name").alias("column_name"),
+        F.coalesce(F.col("_level") == F.col("_name"), F.lit(False)).cast("int").alias("value"),
     )
 
 

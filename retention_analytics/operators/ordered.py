@@ -5,9 +5,9 @@ to one task; when one learner holds a third of the log, that task holds a
 third of the data.  A running total over a whole table is worse: an
 unpartitioned window runs in a single task.
 
-The operators here cut the ordered sequence into contiguous chunks of about
-equal size, from cut points drawn from a bounded sample of the sort key (as
-Spark's range partitioner does), so a hot key is split across many tasks.
+The operators here have Spark range-partition the rows by key and order, so a
+hot key is split across many tasks, and write them once with the number of
+their partition as the chunk.  Every later step reads that table.
 Each chunk is processed with an ordinary window partitioned by (key, chunk),
 and a small per-chunk summary -- at most one row per (key, chunk), so bounded
 by #keys + #chunks -- stitches the chunk boundaries together:
@@ -27,88 +27,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK = "_chunk"
-
-
-ROWS_PER_CHUNK = 1_000_000
-MAX_CHUNKS = 4096
-
+from retention_analytics.storage import written
 
-def _num_chunks(df: DataFrame, num_chunks: int | None, n: int) -> int:
-    """Requested chunk count, or one chunk per ``ROWS_PER_CHUNK`` rows (at most ``MAX_CHUNKS``)."""
-    if num_chunks:
-        return num_chunks
-    return max(1, min(MAX_CHUNKS, -(-n // ROWS_PER_CHUNK)))
+CHUNK = "_chunk"
 
 
 def _order_cols(order: Sequence[str], descending: bool) -> list[Column]:
     return [F.col(o).desc() if descending else F.col(o).asc() for o in order]
 
 
-def _sort_key(keys: Sequence[str], order: Sequence[str], descending: bool) -> list[Column]:
-    """Components of the sort key; a descending order column is negated (it must be numeric)."""
-    return [F.col(k) for k in keys] + [(-F.col(o)) if descending else F.col(o) for o in order]
-
-
-def _boundaries(
-    df: DataFrame, parts: list[Column], num_chunks: int | None, samples_per_chunk: int, seed: int
-) -> list[tuple]:
-    """Sorted sort-key values that cut a sample of ``df`` into equal pieces.
-
-    At most about ``num_chunks * samples_per_chunk`` sampled keys reach the
-    driver, however large ``df`` is.
-    """
-    n = df.count()
-    num_chunks = _num_chunks(df, num_chunks, n)
-    if n == 0 or num_chunks <= 1:
-        return []
-    fraction = min(1.0, samples_per_chunk * num_chunks / n)
-    keyed = df.select(F.struct(*parts).alias("k"))
-    sample = keyed if fraction >= 1.0 else keyed.sample(fraction=fraction, seed=seed)
-    picked = sorted(tuple(r["k"]) for r in sample.collect())
-    if not picked:
-        return []
-    cuts = []
-    for i in range(1, num_chunks):
-        b = picked[min(len(picked) - 1, (i * len(picked)) // num_chunks)]
-        if not cuts or b > cuts[-1]:
-            cuts.append(b)
-    return cuts
-
-
 def range_chunks(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     descending: bool = False,
     num_chunks: int | None = None,
-    samples_per_chunk: int = 64,
-    seed: int = 17,
 ) -> DataFrame:
     """Add ``_chunk``: which contiguous piece of the sorted (keys, order) sequence a row is in.
 
-    Cut points come from a bounded sample of the sort key, so pieces hold about
-    equal numbers of rows and a key holding many rows is split across pieces.
-    The chunk is a deterministic function of the row (a binary search over
-    the literal cut points), so every use of the chunked frame agrees on it and
-    a recomputed task reproduces it.
+    There are as many pieces as the session has shuffle partitions, or
+    ``num_chunks``.  The input is computed once and written to the shared folder.
     """
-    parts = _sort_key(keys, order, descending)
-    types = [df.select(p).schema.fields[0].dataType for p in parts]
-    cuts = _boundaries(df, parts, num_chunks, samples_per_chunk, seed)
-    key = F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
-
-    def literal(cut: tuple) -> Column:
-        return F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(cut, types))])
-
-    def search(lo: int, hi: int) -> Column:
-        # Number of cut points strictly below the key, among cuts[lo..hi].
-        if lo > hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= literal(cuts[mid]), search(lo, mid - 1)).otherwise(search(mid + 1, hi))
-
-    return df.withColumn(CHUNK, search(0, len(cuts) - 1).cast("int"))
+    chunks = num_chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_by = [F.col(k) for k in keys] + _order_cols(order, descending)
+    return written(df.repartitionByRange(chunks, *sorted_by).withColumn(CHUNK, F.spark_partition_id()), "ordered-chunks")
 
 
 def _attach(local: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -202,7 +144,7 @@ def sequence_context(
     joined = _attach(local, carry, keys)
     out = [F.col(c) for c in cols]
     if position:
-        out.append((F.col("_pos") + F.col("_offset")).cast("int").alias(position))
+        out.append((F.col("_pos") + F.col("_offset")).cast("bigint").alias(position))
     out += [
         F.when(F.col("_pos") == 1, F.col("_carry").getField(c))
         .otherwise(F.col(f"_lag_{c}"))

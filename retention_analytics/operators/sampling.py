@@ -7,8 +7,8 @@ layout.  Different salts give independent draws (sampling vs. splitting).
 
 The cut-off is found without sorting the table: counts per hash prefix (at
 most 65,536 numbers per level) locate the prefix that holds the n-th row, and
-the search narrows 16 bits at a time until the remaining bucket is small
-enough for a bounded top-k.  The sample itself is then a plain filter.
+the search narrows 16 bits at a time to one hash value; rows that share it are
+told apart by their key.  The sample itself is then a plain filter.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
-FINAL_BUCKET_LIMIT = 100_000
 
 
 def sample_rank(key: str, seed: int = DEFAULT_SEED, salt: str = "sample") -> Column:
@@ -57,22 +56,8 @@ def smallest_by_rank(
         chosen = chosen | (within & (prefix < F.lit(bucket)))
         need -= before
         within = within & (prefix == F.lit(bucket))
-        if c <= FINAL_BUCKET_LIMIT or shift == 0:
-            rank = F.struct(h.alias("h"), F.col(key).alias("k"))
-            cut = (
-                df.where(within)
-                .select(rank.alias("r"))
-                .orderBy("r")
-                .limit(need)
-                .agg(F.max("r").alias("cut"))
-                .first()["cut"]
-            )
-            key_type = df.schema[key].dataType
-            last = F.struct(
-                F.lit(cut["h"]).cast("bigint").alias("h"), F.lit(cut["k"]).cast(key_type).alias("k")
-            )
-            return chosen | (within & (rank <= last))
-    return chosen
+    last = df.where(within).select(F.col(key).alias("k")).orderBy("k").limit(need).agg(F.max("k").alias("k")).first()["k"]
+    return chosen | (within & (F.col(key) <= F.lit(last).cast(df.schema[key].dataType)))
 
 
 def round_half_even(x: float) -> int:

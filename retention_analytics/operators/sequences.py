@@ -81,7 +81,7 @@ def trace_sequence_features(traces: DataFrame, keys: tuple[str, ...] = ("user_id
 
 def learning_curve(features: DataFrame) -> DataFrame:
     """Mean recall and row count at each attempt number."""
-    return features.groupBy("attempt_idx").agg(
+    return features.groupBy(F.col("attempt_idx").cast("int").alias("attempt_idx")).agg(
         F.avg("p_recall").alias("mean_recall"), F.count(F.lit(1)).alias("n_rows")
     )
 

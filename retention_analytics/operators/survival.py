@@ -33,7 +33,16 @@ def survival_frame(features: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def kaplan_meier(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Product-limit survival curve per group of ``keys``.
+    """Product-limit survival curve of single records (duration, event), per group of ``keys``."""
+    keys = list(keys)
+    counts = records.groupBy(*keys, F.col("duration").cast("double").alias("time")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("event").alias("d")
+    )
+    return kaplan_meier_of_counts(counts, keys)
+
+
+def kaplan_meier_of_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Product-limit survival curve per group of ``keys``, from ``n`` records and ``d`` events at each ``time``.
 
     One row per distinct duration t of the group, plus t = 0 when absent:
     at_risk counts rows with duration >= t, events and censored the rows at t,
@@ -41,22 +50,21 @@ def kaplan_meier(records: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     the running sum of d / (n (n - d)) used by the confidence band.
     """
     keys = list(keys)
-    per_time = records.groupBy(*keys, F.col("duration").cast("double").alias("time")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("event").alias("_d")
-    )
-    origin = records.select(*keys).distinct().select(
+    per_time = counts.select(*keys, "time", F.col("n").alias("_n"), F.col("d").alias("_d"))
+    origin = counts.select(*keys).distinct().select(
         *keys, F.lit(0.0).alias("time"), F.lit(0).cast("bigint").alias("_n"), F.lit(0).cast("bigint").alias("_d")
     )
     per_time = per_time.unionByName(origin).groupBy(*keys, "time").agg(
         F.sum("_n").alias("_n"), F.sum("_d").alias("_d")
     )
     at_risk = prefix_sums(per_time, keys, ["time"], {"at_risk": F.col("_n")}, descending=True)
+    at_risk_n = F.col("at_risk").cast("double")  # its square exceeds a bigint
     factor = 1.0 - F.col("_d") / F.col("at_risk")
     steps = at_risk.select(
         "*",
         F.when(factor > 0, F.log(factor)).otherwise(F.lit(0.0)).alias("_log"),
         F.when(factor <= 0, 1).otherwise(0).alias("_zero"),
-        F.try_divide(F.col("_d"), F.col("at_risk") * (F.col("at_risk") - F.col("_d"))).alias("_g"),
+        F.try_divide(F.col("_d").cast("double"), at_risk_n * (at_risk_n - F.col("_d"))).alias("_g"),
     )
     curve = prefix_sums(
         steps,
@@ -140,3 +148,27 @@ def retention_segments(records: DataFrame) -> DataFrame:
         .otherwise("slow")
     )
     return with_cuts.select("user_id", "median_hours", F.col("n_rows").cast("bigint"), segment.alias("segment"))
+
+
+def retention_report(records: DataFrame, segments: DataFrame, traces: DataFrame, hours: Sequence[int] = (6, 12, 24, 48)) -> DataFrame:
+    """Learners, mean recall, median retention time and retained shares, for all learners and each segment.
+
+    ``records`` has user_id beside duration and event; ``segments`` user_id and segment.
+    """
+    own = segments.select("user_id", "segment")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("segment", F.lit("all")).unionByName(rows.join(own, "user_id"))
+
+    practice = traces.select("user_id", "p_recall").where("user_id is not null")
+    learners = practice.groupBy("user_id").agg(F.sum("p_recall").alias("_sum"), F.count("p_recall").alias("_n"))
+    heads = grouped(learners).groupBy("segment").agg(
+        F.count("*").alias("n_learners"), F.try_divide(F.sum("_sum"), F.sum("_n")).alias("mean_recall")
+    )
+    times = grouped(records.select("user_id", "duration", "event"))
+    curve = kaplan_meier(times, ["segment"])
+    retained = [
+        F.max_by("survival", F.when(F.col("time") <= h, F.col("time"))).alias(f"retained_{h}h") for h in hours
+    ]
+    median = F.min(F.when(F.col("survival") <= HALF, F.col("time"))).alias("median_hours")
+    return heads.join(curve.groupBy("segment").agg(median, *retained), "segment", "left")

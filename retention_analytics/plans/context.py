@@ -1,15 +1,14 @@
 """Shared inputs of the jobs: the curated trace table and per-row sequence features.
 
-The raw log is validated and deduplicated once per Spark application and
-folder of tables, written as the curated table, and every analysis reads that
-table.  Per-learner sequence features (gaps, previous recall, attempt number)
+The raw log is validated and deduplicated once for each state of its folder,
+written as the curated table, and every analysis in every application reads
+that table.  Per-learner sequence features (gaps, previous recall, attempt number)
 feed a dozen analyses, so they are written once as well; writing also cuts
 the lineage, so a lost executor recomputes from the written files.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +27,9 @@ from retention_analytics.sources.tables import (
     read_recall_predictions,
     table_path,
 )
-from retention_analytics.storage import run_dir
+from retention_analytics.storage import is_finished, mark_finished, run_dir
 
 _lock = threading.RLock()
-_built: dict[tuple[str, str, str], str] = {}
 
 
 def raw_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,14 +53,17 @@ def output_path(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def once(spark: SparkSession, tables_dir: str, name: str, build) -> str:
-    """Run ``build(path)`` the first time table ``name`` is needed in this application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), name)
+    """Run ``build(path)`` the first time table ``name`` is needed for these inputs.
+
+    Later applications use the finished table; files added to the inputs give a
+    new one.
+    """
     with _lock:
-        if key not in _built:
-            path = output_path(spark, tables_dir, name)
+        path = output_path(spark, tables_dir, name)
+        if not is_finished(spark, path):
             build(path)
-            _built[key] = path
-        return _built[key]
+            mark_finished(spark, path)
+        return path
 
 
 def validated_path(spark: SparkSession, tables_dir: str) -> str:

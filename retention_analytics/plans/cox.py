@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retention_analytics.operators import cox as ops
 from retention_analytics.operators import features
 from retention_analytics.plans import context
+from retention_analytics.plans.tables import write_table
 
 PENALIZER = 0.01
 
@@ -88,11 +89,6 @@ def cox_hazard_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_fit_path(spark, tables_dir)}/coefficients")
 
 
-def dropped_covariates(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Covariates the fit left out because they were constant on every row."""
-    return load_fit(spark, _fit_path(spark, tables_dir)).dropped
-
-
 def cox_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficient, hazard ratio, standard error, 95% bounds, z and p per covariate."""
     return ops.summary_table(spark, load_fit(spark, _fit_path(spark, tables_dir)))
@@ -107,3 +103,10 @@ def ph_assumption_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled Schoenfeld residual test per covariate under rank and Kaplan-Meier time."""
     wide, _ = _wide(spark, tables_dir)
     return ops.ph_assumption_test(wide, load_fit(spark, _fit_path(spark, tables_dir)))
+
+
+def cox_baseline_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Baseline survival curve of the fitted model; written as a table for later predictions."""
+    wide, _ = _wide(spark, tables_dir)
+    curve = ops.baseline_survival(wide, load_fit(spark, _fit_path(spark, tables_dir)))
+    return write_table(spark, tables_dir, "cox_baseline_survival", curve)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from retention_analytics.operators import forgetting
 from retention_analytics.operators import sequences as ops
 from retention_analytics.plans import context
 from retention_analytics.plans.tables import write_table
@@ -11,7 +13,8 @@ from retention_analytics.plans.tables import write_table
 
 def trace_sequence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempt number, gap, recall change, decay rate and gap bucket of every trace."""
-    return context.sequence_features(spark, tables_dir).select(*ops.SEQUENCE_COLUMNS)
+    rows = context.sequence_features(spark, tables_dir).select(*ops.SEQUENCE_COLUMNS)
+    return rows.withColumn("attempt_idx", F.col("attempt_idx").cast("int"))
 
 
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +38,15 @@ def decay_by_gap_per_language(spark: SparkSession, tables_dir: str) -> DataFrame
 def gap_recall_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of hours since the previous row with recall."""
     return ops.gap_recall_correlation(context.sequence_features(spark, tables_dir))
+
+
+def user_half_life(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall half-life of every learner under exponential forgetting."""
+    return forgetting.user_half_life(context.sequence_features(spark, tables_dir))
+
+
+def lexeme_forgetting_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vocabulary items ranked by how fast they are forgotten."""
+    return forgetting.lexeme_forgetting_rate(
+        context.sequence_features(spark, tables_dir), context.curated_traces(spark, tables_dir)
+    )

@@ -43,3 +43,13 @@ def kaplan_meier_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fast, medium and slow forgetters by their own median retention time."""
     return ops.retention_segments(_records(spark, tables_dir, ["user_id"]))
+
+
+def retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline retention figures for all learners and each segment; written as the report table."""
+    report = ops.retention_report(
+        _records(spark, tables_dir, ["user_id"]),
+        retention_segments(spark, tables_dir),
+        context.curated_traces(spark, tables_dir),
+    )
+    return write_table(spark, tables_dir, "retention_report", report)

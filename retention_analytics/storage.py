@@ -12,8 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,8 +32,50 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's view of a path: its file system and path object."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def _contents(spark: SparkSession, folder: str) -> str:
+    """What tells one state of a folder of tables from another: sizes, file counts and times."""
+    fs, place = _file_system(spark, folder)
+    states = []
+    for table in fs.listStatus(place):
+        total = fs.getContentSummary(table.getPath())
+        states.append(
+            (table.getPath().getName(), total.getLength(), total.getFileCount(), table.getModificationTime())
+        )
+    return repr(sorted(states))
+
+
 def run_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Output folder for one Spark application working on one folder of tables."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/retention_analytics/{app}/{digest}"
+    """Output folder for one state of a folder of tables, the same in every application."""
+    folder = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    digest = hashlib.sha1(f"{folder} {_contents(spark, tables_dir)}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/retention_analytics/{digest}"
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`mark_finished` was called for the path, in any application."""
+    fs, place = _file_system(spark, f"{path}.finished")
+    return fs.exists(place)
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    fs, place = _file_system(spark, f"{path}.finished")
+    fs.create(place, True).close()
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back.
+
+    This cuts the lineage: later steps, and retries after a lost executor,
+    start from files, and Spark knows the table's size when it picks a join.
+    """
+    path = f"{shared_dir(frame.sparkSession)}/intermediate/{name}-{uuid.uuid4().hex}"
+    schema = frame.schema
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(schema).parquet(path)
