@@ -1,28 +1,12 @@
-"""Reading the corpus tables and writing intermediate ones."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from retention_analytics.sources.tables import table_path
-from retention_analytics.storage import shared_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(table_path(tables_dir, "documents"))
-
-
-def written(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the shared folder and read it back.
-
-    This cuts the lineage: later steps, and retries after a lost executor,
-    start from files, and Spark knows the table's size when it picks a join.
-    """
-    spark = frame.sparkSession
-    path = f"{shared_dir(spark)}/llm/{name}-{uuid.uuid4().hex}"
-    schema = frame.schema
-    frame.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
