@@ -99,9 +99,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, sep
 
 def _pack_partition(capacity: int):
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items = pd.concat(frames, ignore_index=True)
-        if items.empty:
+        parts = [f for f in frames if len(f)]
+        if not parts:
             return
+        items = pd.concat(parts, ignore_index=True)
         node = TaskContext.get().partitionId()
         bins, offsets, fills = best_fit(items["length"].to_numpy(), capacity)
         yield items.assign(node=node, bin=(node << 32) + bins, offset=offsets, fill=fills[bins])

@@ -8,8 +8,8 @@ without a table of all entities.  Given names are permuted among names of the
 same gender and script.
 
 A surrogate may still be the real entity of somebody else in the corpus.  Such
-collisions are looked up, and the permutation is applied again until the result
-is nobody's; permuting on keeps surrogates distinct.
+collisions are looked up, and these entities get surrogates by further keys
+until each has one that is nobody's and no other entity's surrogate.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -220,19 +220,37 @@ def _replace(key: bytes):
     return replace
 
 
+def another_surrogate(entity: str, key: bytes, attempt: int) -> str:
+    """A surrogate by a further key; after every eight attempts it may be a letter longer."""
+    kind, value = entity.split(":", 1)
+    more = "e" * (attempt // 8)
+    if kind == "email":
+        value = value.replace("@", f"{more}@")
+    elif kind in ("person", "secret"):
+        value += more
+    return surrogate_key(f"{kind}:{value}", hashlib.blake2b(f"{attempt}".encode(), key=key).digest())
+
+
 def collisions(entities: DataFrame, key: bytes) -> DataFrame:
-    """Entities whose surrogate is an entity of the corpus, with one that is not: entity, surrogate."""
-    again = F.udf(lambda e: surrogate_key(e, key), "string")
-    known = entities.select("entity").distinct()
-    taken = known.withColumnRenamed("entity", "surrogate")
-    clashing = written(entities.select("entity", "surrogate").distinct().join(taken, "surrogate"), "surrogate-clashes")
-    solved = None
-    while clashing.head(1):
-        moved = written(clashing.select("entity", again("surrogate").alias("surrogate")), "surrogate-clashes")
-        clashing = written(moved.join(taken, "surrogate", "left_semi"), "surrogate-clashes")
-        free = moved.join(taken, "surrogate", "left_anti")
-        solved = free if solved is None else solved.unionByName(free)
-    return clashing.select("entity", "surrogate") if solved is None else solved
+    """Entities whose surrogate is taken, with one that is free: entity, surrogate.
+
+    Taken means that it is an entity of the corpus, or another one's surrogate.
+    """
+    known = written(entities.select("entity", "surrogate").distinct(), "known-entities")
+    own = known.select(F.col("entity").alias("surrogate"))
+    owners = known.groupBy("surrogate").agg(F.min("entity").alias("owner"))
+    shared = known.join(owners, "surrogate").where("entity <> owner").select("entity")
+    open_ones = written(known.join(own, "surrogate", "left_semi").select("entity").union(shared).distinct(), "clashes")
+    taken, solved, attempt = own.union(known.select("surrogate")), [], 0
+    while open_ones.head(1):
+        attempt += 1
+        again = F.udf(lambda e, n=attempt: another_surrogate(e, key, n), "string")
+        tried = written(open_ones.select("entity", again("entity").alias("surrogate")), "further-surrogates")
+        free = tried.join(taken, "surrogate", "left_anti").groupBy("surrogate").agg(F.min("entity").alias("entity"))
+        solved.append(written(free.select("entity", "surrogate"), "free-surrogates"))
+        taken = taken.union(solved[-1].select("surrogate"))
+        open_ones = written(open_ones.join(solved[-1], "entity", "left_anti"), "clashes")
+    return reduce(DataFrame.union, solved) if solved else known.limit(0)
 
 
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:

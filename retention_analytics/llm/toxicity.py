@@ -31,7 +31,7 @@ from retention_analytics.llm.tables import documents
 from retention_analytics.sources.tables import table_path
 from retention_analytics.storage import written
 
-# Insults that need no learning, with the weight they start with.
+# Insults that need no learning, and their weight where no other is learnt.
 SEEDS = ("idiot", "moron", "stupid", "imbecile", "scumbag", "pathetic", "worthless", "disgusting", "loser", "trash")
 SEED_WEIGHT = 2.0
 # Phrases in which such a word is no insult.
@@ -175,7 +175,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000
     terms = texts.select("text", "toxic").mapInArrow(_count_terms, "term string, clean long, toxic long")
     terms = terms.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     learnt = _learnt_weights(written(terms.where("toxic > 0"), "toxic-terms"), sizes[0], sizes[1], most_terms)
-    rest = {s: w for s, w in seeds.items() if not any(s.startswith(t) or t.startswith(s) for t in learnt)}
+    # Insults that the labels don't show weigh as much as the usual learnt one.
+    usual = float(np.median([*learnt.values()])) if learnt else SEED_WEIGHT
+    rest = {s: usual for s in seeds if not any(s.startswith(t) or t.startswith(s) for t in learnt)}
     model = ToxicityModel(learnt | rest)
     sums = texts.mapInArrow(_sums(model, ["toxic"], "total"), "toxic int, total double").toPandas()
     slope, offset = _logistic(sums["total"].to_numpy(float), sums["toxic"].to_numpy(float))
