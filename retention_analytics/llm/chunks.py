@@ -11,8 +11,7 @@ import json
 import os
 import re
 from functools import lru_cache
-
-import numpy as np
+from struct import pack
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -20,7 +19,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _CHUNK = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _WHITE_ONLY = re.compile(f"[{_WHITE}]+")
-_CACHED = 300_000
+_CACHED = 1_000_000
 _LONG_CHUNK = 64
 
 
@@ -64,8 +63,8 @@ class ChunkTokenizer:
         if len(self.cache) > _CACHED:
             self.cache.clear()
         new = list({c for chunks in chunked for c in set(chunks).difference(self.cache)})
-        for c, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.cache[c] = np.array(e.ids, "<u4").tobytes()
+        for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.cache[c] = pack(f"<{len(e.ids)}I", *e.ids)
 
     def forget(self, chunked: list[list[str]]) -> None:
         """Drop long chunks, which hardly come again."""
