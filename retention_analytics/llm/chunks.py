@@ -7,11 +7,11 @@ space before it, or white space), and each chunk is encoded once per worker.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from functools import lru_cache
-from struct import pack
+
+from retention_analytics.llm.encoder import read_byte_bpe
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -29,16 +29,12 @@ def white(text: str) -> bool:
 
 
 class ChunkTokenizer:
-    """Token ids of texts by a tokenizers file with a byte-level BPE."""
+    """Token counts of chunks by a tokenizers file with a byte-level BPE."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        split = spec["pre_tokenizer"] or {}
-        if spec["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"]:
-            raise ValueError(f"{path} is not a byte-level BPE with its usual split")
+        spec = read_byte_bpe(path)
         self.model = spec["model"]
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -46,7 +42,7 @@ class ChunkTokenizer:
         # A special string in a text is one token, whatever stands around it.
         special = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = re.compile("|".join(special)) if special else None
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[str, int] = {}
 
     def chunks(self, text: str) -> list[str]:
         """Pieces of the text that are encoded on their own."""
@@ -64,7 +60,7 @@ class ChunkTokenizer:
             self.cache.clear()
         new = list({c for chunks in chunked for c in set(chunks).difference(self.cache)})
         for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.cache[c] = pack(f"<{len(e.ids)}I", *e.ids)
+            self.cache[c] = len(e.ids)
 
     def forget(self, chunked: list[list[str]]) -> None:
         """Drop long chunks, which hardly come again."""
@@ -73,10 +69,6 @@ class ChunkTokenizer:
                 if len(c) > _LONG_CHUNK:
                     self.cache.pop(c, None)
 
-    def ids(self, chunks: list[str]) -> bytes:
-        """The ids of learnt chunks, each a little-endian unsigned 32-bit integer."""
-        return b"".join(map(self.cache.__getitem__, chunks))
-
 
 @lru_cache(maxsize=2)
 def chunk_tokenizer(path: str) -> ChunkTokenizer:

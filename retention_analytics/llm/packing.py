@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention_analytics.llm.chunks import chunk_tokenizer, default_tokenizer
+from retention_analytics.llm.chunks import default_tokenizer
+from retention_analytics.llm.encoder import text_encoder
 from retention_analytics.llm.tables import documents
 from retention_analytics.storage import written
 
@@ -65,22 +66,19 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, sep
     end = np.array([separator], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = chunk_tokenizer(tokenizer_path)
+        encode = text_encoder(tokenizer_path)
         for batch in batches:
-            docs, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for at in range(0, len(texts), 256):
-                chunked = [tokenizer.chunks(t) for t in texts[at : at + 256]]
-                tokenizer.learn(chunked)
+            docs, texts = batch.column("doc_id").to_pylist(), batch.column("text")
+            for at in range(0, len(docs), 256):
                 rows = []
-                for doc, chunks in zip(docs[at : at + 256], chunked, strict=True):
-                    ids = tokenizer.ids(chunks) + end
+                for doc, text in zip(docs[at : at + 256], texts[at : at + 256].to_pylist(), strict=True):
+                    ids = encode(text).astype("<u4").tobytes() + end
                     first = (len(ids) // 4 - 1) % capacity + 1
                     bounds = [0, *range(first, len(ids) // 4 + 1, capacity)]
                     rows += [
                         (doc, k, a, b - a, ids[4 * a : 4 * b])
                         for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))
                     ]
-                tokenizer.forget(chunked)
                 columns = list(zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention_analytics.llm.chunks import ChunkTokenizer, chunk_tokenizer, default_tokenizer, white
+from retention_analytics.llm.encoder import byte_alphabet
 from retention_analytics.llm.tables import documents
 
 
@@ -72,19 +73,12 @@ class Merges:
         return counts
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The characters that stand for bytes in the files: printable ones for themselves, others from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + n): b for n, b in enumerate(others)}
-
-
 class PrefixCounts:
     """Exact token counts at the prefixes of one text."""
 
     def __init__(self, tokenizer: ChunkTokenizer, merges: Merges, chunks: list[str]):
         self.tokenizer, self.merges, self.chunks = tokenizer, merges, chunks
-        self.tokens = [0, *accumulate(len(tokenizer.cache[c]) // 4 for c in chunks)]
+        self.tokens = [0, *accumulate(tokenizer.cache[c] for c in chunks)]
 
     @property
     def total(self) -> int:
@@ -137,7 +131,7 @@ class PrefixCounts:
         return self.total
 
 
-_ALPHABET = _byte_alphabet()
+_ALPHABET = byte_alphabet()
 _merges: dict[str, Merges] = {}
 
 

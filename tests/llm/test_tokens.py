@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from retention_analytics.llm.chunks import default_tokenizer
+from retention_analytics.llm.encoder import text_encoder
 from retention_analytics.llm.packing import best_fit, pack_pieces, packed_documents
 from retention_analytics.llm.token_counts import prefix_counter, token_counts
 
@@ -40,6 +41,14 @@ def test_counts_at_every_prefix(texts):
             assert counts.at(size) == len(tokenizer.encode(text[:size], add_special_tokens=False).ids)
 
 
+def test_encoder_gives_the_tokenizers_ids(texts, ids):
+    encode = text_encoder(default_tokenizer())
+    assert [encode(t or "").tolist() for t in texts] == ids
+    many_spaces = " " * 2_000_000 + "x"
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    assert encode(many_spaces).tolist() == tokenizer.encode(many_spaces, add_special_tokens=False).ids
+
+
 def test_packed_documents_hold_every_token_once(odd_documents, texts, ids):
     rows = packed_documents(odd_documents(texts), capacity=64).collect()
     pieces, places = defaultdict(dict), defaultdict(list)
