@@ -69,6 +69,13 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     fs.create(place, True).close()
 
 
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folder's tables that :func:`mark_finished` was called for, in order."""
+    fs, place = _file_system(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(place)] if fs.exists(place) else []
+    return sorted(n.removesuffix(".finished") for n in names if n.endswith(".finished"))
+
+
 def written(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 

@@ -2,48 +2,27 @@
 
 The validated, deduplicated stream of :mod:`retention_analytics.streaming.ingest`
 feeds the batch engagement aggregation, run as a stateful streaming
-aggregation in update mode: each micro-batch emits the learners whose
-metrics changed.  Those rows are written to a folder per batch id (replaced
-on replay, so a restart never double counts), and the current table takes,
-per learner, the row of the latest batch -- an upsert by user_id resolved
-when the table is read.
+aggregation: each micro-batch emits the learners whose metrics changed, and
+they replace those learners' rows in the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retention_analytics.operators.engagement import user_engagement
-from retention_analytics.sources.tables import TRACE_COLUMNS
-from retention_analytics.streaming.ingest import validated_stream
-
-BATCH = "batch_id"
+from retention_analytics.streaming.ingest import accepted_stream
+from retention_analytics.streaming.upserts import current_table, drain_into_table, replace_by
 
 
 def drain_user_engagement(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 16
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_trigger: int = 16
 ) -> None:
     """Fold every file now in ``source_dir`` that earlier runs have not into the metrics, then stop."""
-    accepted = validated_stream(spark, source_dir, files_per_trigger).where(F.col("status") == "accepted")
-    metrics = user_engagement(accepted.select(*TRACE_COLUMNS))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={batch_id}")
-
-    query = (
-        metrics.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def current_user_engagement(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each learner's metrics as of the latest batch that updated them."""
-    rows = spark.read.parquet(out_dir)
-    cols = [c for c in rows.columns if c not in ("user_id", BATCH)]
-    latest = rows.groupBy("user_id").agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("m"))
-    return latest.select("user_id", *[F.col(f"m.{c}").alias(c) for c in cols])
+    metrics = user_engagement(accepted_stream(spark, source_dir, files_per_trigger))
+    drain_into_table(metrics, table_dir, checkpoint_dir, replace_by("user_id"))
+
+
+def current_user_engagement(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each learner's metrics as of the latest batch."""
+    return current_table(spark, table_dir)
