@@ -3,9 +3,13 @@
 Lines are hashed after collapsing white space, and the documents that hold
 each line are counted per host (``source``).  Lines above the limit are
 boilerplate and are removed; a document that loses most of its words to them
-is rejected.  Copies of one document are no boilerplate: a line only counts if
-the documents around it differ, as told by one min-hash of their shingles.
-Choosing among copies is left to deduplication.
+is rejected.  A group of copies counts as one document, so that a text is no
+boilerplate for having been copied; choosing among copies is left to
+deduplication.
+
+Copies are told from pages of one template by a sketch of their shingles.
+Documents are compared within groups that share their rarest frequent line: for
+copies that is a line of the copied text, not one of the site's template.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention_analytics.llm.rolling import SPACE, Spans, byte_values, mix, rows_of, signed, text_blocks, words
@@ -28,9 +32,14 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _MEASURES = (
     "doc_id long, source string, "
     + ", ".join(f"{c} long" for c in _COUNTS)
-    + ", shape long, lines array<struct<line:long,words:long>>"
+    + ", sketch array<int>, lines array<struct<line:long,words:long>>"
 )
 
+# Least shingle fingerprints kept of a text; shorter texts are compared exactly.
+_SKETCH = 256
+# Documents that share this much of their shingles are copies.  Two pages of which nine tenths are template share 0.82.
+_COPY = 0.85
+
 
 def _per_text(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     total = np.append(0, np.cumsum(mask))
@@ -63,6 +72,16 @@ def _lines(data: np.ndarray, offsets: np.ndarray, prints: np.ndarray, at: np.nda
     return row, Spans(prints).of(begin, end), end - begin, Spans(byte_values(data), 1).of(first, last)
 
 
+def _sketches(row: np.ndarray, prints: np.ndarray, n: int) -> pa.ListArray:
+    """The least ``_SKETCH`` different prints of each of n rows, as 31-bit numbers in order."""
+    low = np.uint64(32)
+    key = np.unique((row.astype(np.uint64) << low) | (prints >> np.uint64(33)))
+    row = (key >> low).astype(np.int64)
+    kept = np.arange(len(key)) - np.searchsorted(row, row) < _SKETCH
+    bounds = np.searchsorted(row[kept], np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.array(key[kept].astype(np.uint32).view(np.int32)))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     line_type = pa.struct([("line", pa.int64()), ("words", pa.int64())])
     for batch in batches:
@@ -87,11 +106,6 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 repeated[own[twice] + k] = True
             counts["n_repeat_words"] = _per_text(repeated, begins)
 
-            shape = np.full(n, np.iinfo(np.uint64).max, np.uint64)
-            if len(own):
-                first = np.flatnonzero(np.diff(word_row[own], prepend=-1))
-                shape[word_row[own[first]]] = np.minimum.reduceat(triples, first)
-
             # One entry for each different line of a text, with the words of all its occurrences.
             order = np.lexsort((line, row))
             row, line, size = row[order], line[order], size[order]
@@ -107,13 +121,57 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("doc_id")[rows],
                     batch.column("source")[rows],
                     *(pa.array(counts[c].astype(np.int64)) for c in _COUNTS),
-                    pa.array(signed(shape)),
+                    _sketches(word_row[own], triples, n),
                     pa.ListArray.from_arrays(bounds, entries),
                 ],
-                ["doc_id", "source", *_COUNTS, "shape", "lines"],
+                ["doc_id", "source", *_COUNTS, "sketch", "lines"],
             )
 
 
+def _alike(one: str, other: str) -> Column:
+    """Whether two sketches are those of copies."""
+    both = F.slice(F.array_sort(F.array_union(one, other)), 1, _SKETCH)
+    return F.size(F.array_intersect(both, F.array_intersect(one, other))) >= _COPY * F.size(both)
+
+
+def _boilerplate(measured: DataFrame, max_docs: int) -> DataFrame:
+    """Boilerplate lines of every row that has some: row, n_boilerplate, boilerplate."""
+    lines = measured.select("row", "source", F.inline("lines"))
+    frequent = lines.groupBy("source", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > max_docs)
+    frequent = written(frequent, "frequent-lines")
+    holders = (
+        lines.join(frequent, ["source", "line"])
+        .groupBy("row", "source")
+        .agg(F.min(F.struct("docs", "line")).alias("rarest"), F.collect_list(F.struct("line", "words")).alias("lines"))
+        .select("row", "source", F.col("rarest.line").alias("rarest"), "lines")
+    )
+    holders = written(holders, "frequent-line-holders")
+    sketches = holders.select("row", "source", "rarest").join(measured.select("row", "sketch"), "row")
+
+    # The model of a group is one of its largest set of documents with the same least shingle.
+    sets = sketches.groupBy("source", "rarest", F.get("sketch", F.lit(0)).alias("least"))
+    sets = sets.agg(F.count("*").alias("docs"), F.min("row").alias("model"))
+    models = sets.groupBy("source", "rarest").agg(F.max(F.struct("docs", "model")).alias("set"))
+    models = models.select("source", "rarest", F.col("set.model").alias("model"))
+    models = models.join(measured.select(F.col("row").alias("model"), F.col("sketch").alias("other")), "model")
+    models = written(models, "copied-documents")
+    copies = sketches.join(models, ["source", "rarest"]).where(_alike("sketch", "other")).select("row", "model")
+    copies = written(copies, "copies")
+
+    held = holders.join(copies, "row", "left").select(
+        "row", "source", F.coalesce("model", "row").alias("document"), F.inline("lines")
+    )
+    found = held.groupBy("source", "line", "document").agg(F.lit(1).alias("one"))
+    found = found.groupBy("source", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_docs)
+    found = written(found.select("source", "line"), "boilerplate-lines")
+    return (
+        holders.select("row", "source", F.inline("lines"))
+        .join(found, ["source", "line"])
+        .groupBy("row")
+        .agg(F.sum("words").alias("n_boilerplate"), F.collect_list("line").alias("boilerplate"))
+    )
+
+
 def quality_verdicts(
     docs: DataFrame,
     max_docs: int = 20,
@@ -126,8 +184,8 @@ def quality_verdicts(
     three-word windows that come twice.  ``kept`` is false for those, for more
     than ``most_symbols`` symbols a word, and for documents of which less than
     ``least_left`` of the words is left without boilerplate: lines in more than
-    ``max_docs`` documents of one source, at least half of them different
-    documents.  ``boilerplate`` lists the fingerprints of such lines.
+    ``max_docs`` documents of one source, where copies count as one document.
+    ``boilerplate`` lists the fingerprints of such lines.
 
     A null text has no words.  Rows without a source form a source of their
     own.  Repeated rows each count and each get a row.
@@ -135,18 +193,7 @@ def quality_verdicts(
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"), "text")
     measured = texts.mapInArrow(_measure, _MEASURES).withColumn("row", F.monotonically_increasing_id())
     measured = written(measured, "quality-measures")
-    lines = measured.select("row", "source", "shape", F.inline("lines"))
-    counted = lines.groupBy("source", "line", "shape").agg(F.count("*").alias("docs"))
-    counted = counted.groupBy("source", "line").agg(F.sum("docs").alias("docs"), F.count("*").alias("shapes"))
-    boilerplate = written(
-        counted.where((F.col("docs") > max_docs) & (2 * F.col("shapes") >= F.col("docs"))).select("source", "line"),
-        "boilerplate-lines",
-    )
-    lost = (
-        lines.join(boilerplate, ["source", "line"])
-        .groupBy("row")
-        .agg(F.sum("words").alias("n_boilerplate"), F.collect_list("line").alias("boilerplate"))
-    )
+    lost = _boilerplate(measured, max_docs)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     lost_words = F.coalesce("n_boilerplate", F.lit(0).cast("long"))
     good = (F.col("n_symbols") <= most_symbols * F.col("n_words")) & (

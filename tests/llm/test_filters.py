@@ -72,6 +72,32 @@ def test_quality_measures_and_boilerplate(odd_documents, sentence):
     assert quality_verdicts(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("share", [70, 80, 85, 90])
+def test_template_pages_are_no_copies(odd_documents, sentence, share):
+    template = "\n".join(sentence(10) for _ in range(share // 5))
+    texts = [f"{template}\n{sentence(200 - 2 * share)}" for _ in range(100)]
+    got = quality_verdicts(odd_documents(texts)).collect()
+    assert {r.n_boilerplate for r in got} == {2 * share}
+    assert {r.kept for r in got} == {share <= 70}
+
+
+def test_copies_count_as_one_document(odd_documents, sentence):
+    footer = sentence(8)
+    copied = [sentence(12) for _ in range(20)]
+
+    def near(i):
+        lines = list(copied)
+        lines[i % 20] = lines[i % 20].replace(" ", f" new{i} ", 1)
+        return "\n".join([*lines, footer])
+
+    # Different pages and more copies of one text, all with the same footer.
+    texts = [f"{sentence(60)}\n{footer}" for _ in range(30)] + [near(i) for i in range(80)]
+    got = quality_verdicts(odd_documents(texts)).collect()
+    assert all(r.kept and r.n_boilerplate == 8 for r in got)
+    got = quality_verdicts(odd_documents(texts[20:])).collect()
+    assert all(r.kept and r.n_boilerplate == 0 for r in got)
+
+
 def test_surrogates_keep_format_identity_and_difference(odd_documents):
     # Made-up people and numbers.
     texts = [
