@@ -5,7 +5,8 @@ format: digits stay digits, vowels vowels and consonants consonants of their
 script, and separators stay.  So the same entity gets the same surrogate in
 every document (coreference), and two entities never share one (distinctness),
 without a table of all entities.  Given names are permuted among names of the
-same gender and script.
+same gender and script.  Where a document names a person in full, the given or
+family name alone is replaced there too, by the same word as in the full name.
 
 A surrogate may still be the real entity of somebody else in the corpus.  Such
 collisions are looked up, and these entities get surrogates by further keys
@@ -16,27 +17,18 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retention_analytics.llm.given_names import GIVEN_NAMES
 from retention_analytics.llm.tables import documents
 from retention_analytics.storage import written
 
-# Given names by gender and script.
-GIVEN_NAMES = {
-    ("female", "Latin"): "Anna Maria Emma Julia Laura Sophie Clara Elena Lucia Carmen Marie Claire Alice Mary Sarah Emily",
-    ("male", "Latin"): "Peter Paul Thomas Michael David Daniel Martin Carlos Pablo Luis Pierre Louis Hans John James Robert",
-    ("female", "Cyrillic"): "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана",
-    ("male", "Cyrillic"): "Иван Пётр Сергей Дмитрий Андрей Алексей Николай Михаил",
-    ("female", "Greek"): "Μαρία Ελένη Κατερίνα Σοφία Άννα Γεωργία",
-    ("male", "Greek"): "Γιώργος Γιάννης Νίκος Δημήτρης Κώστας Παναγιώτης",
-}
-_NAMES = {n: names.split() for names in GIVEN_NAMES.values() for n in names.split()}
-
 # What characters of an entity may turn into: others of the same row.
 _CLASSES = (
     "0123456789",
@@ -50,7 +42,10 @@ _CLASSES = (
 )
 _CLASS = {c: row for row in _CLASSES for c in row}
 
-_CAPITAL = "A-ZÀ-ÖØ-ÞΆ-ΫА-Я"
+_CAPITAL = "".join(c for c in map(chr, range(0x530)) if c.isupper())
+_CAPITALISED = rf"(?=[{_CAPITAL}])[^\W\d_]+(?:[-'’](?=[{_CAPITAL}])[^\W\d_]+)*"
+_NAME = re.compile(rf"\b{_CAPITALISED}")
+_PARTICLES = "van von der den de di da do dos del della du la le zu bin ibn al".split()
 _PATTERNS = {
     "email": re.compile(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.(?=[A-Za-z]{2,})"),
     "secret": re.compile(
@@ -59,14 +54,42 @@ _PATTERNS = {
     "address": re.compile(r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"),
     "number": re.compile(r"(?<![\w.,])(?:\+|\(|\+\()?\d(?:[ ().-]{0,2}\d){8,18}(?!\w|[.,]\d)"),
     "account": re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    "person": re.compile(rf"\b(?:{'|'.join(_NAMES)}) (?=[{_CAPITAL}])[^\W\d_]+(?:-[^\W\d_]+)?"),
 }
 _SECRET_WORD = re.compile(r"(?i)passw|pwd|secret|token|key")
 _DIGITS = re.compile(r"\d.{0,3}\d")
-_NAMED = re.compile("|".join(_NAMES))
+
+# Further given names: (gender, script, names).
+MoreNames = tuple[tuple[str, str, tuple[str, ...]], ...]
+
+
+@lru_cache(maxsize=8)
+def _given_names(more: MoreNames) -> tuple[dict[str, list[str]], re.Pattern]:
+    """For every given name in lower case, the names it may turn into; and what finds people by them."""
+    groups = {group: names.split() for group, names in GIVEN_NAMES.items()}
+    for gender, script, names in more:
+        groups[gender, script] = [*groups.get((gender, script), []), *names]
+    known: dict[str, list[str]] = {}
+    starts: dict[str, list[str]] = {}
+    for names in groups.values():
+        own: list[str] = []
+        for name in names:
+            if name.lower() not in known:
+                known[name.lower()] = own
+                own.append(name.lower())
+                starts.setdefault(name[:2], []).append(re.escape(name[2:]))
+    # Alternatives are grouped by their first letters, as each is tried in turn, and begin with
+    # a letter rather than a word boundary, so that a search skips all other characters.
+    given = "|".join(
+        rf"{start[0]}(?<=\b{start[0]}){re.escape(start[1:])}(?:{'|'.join(ends)})" for start, ends in starts.items()
+    )
+    person = (
+        rf"(?:{given})(?:-(?:{given}))*(?: (?:{given}|[{_CAPITAL}]\.)(?= ))*"
+        rf"(?: (?:{'|'.join(_PARTICLES)})(?= ))* {_CAPITALISED}"
+    )
+    return known, re.compile(person)
 
 
-def find_entities(text: str) -> list[tuple[int, int, str]]:
+def find_entities(text: str, more_names: MoreNames = ()) -> list[tuple[int, int, str]]:
     """(begin, end, kind) of personal data in the text, in order and apart from each other."""
     kinds = []
     if "@" in text:
@@ -76,17 +99,39 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         kinds += ["secret"] * bool(_SECRET_WORD.search(text))
     if digits:
         kinds += ["address", "account", "number"]
-    if _NAMED.search(text):
-        kinds.append("person")
+    kinds.append("person")
+    patterns = _PATTERNS | {"person": _given_names(more_names)[1]}
     found: list[tuple[int, int, str]] = []
     for kind in kinds:
-        for m in _PATTERNS[kind].finditer(text):
+        for m in patterns[kind].finditer(text):
             begin, end = m.span(1) if kind == "secret" else m.span()
             if all(end <= a or b <= begin for a, b, _ in found):
                 found.append((begin, end, kind))
     return sorted(found)
 
 
+def find_mentions(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str, int]]:
+    """Where one name of a found person stands alone: (begin, end, full name, which of its words).
+
+    A family name that the text also has as a word in lower case is left alone.
+    """
+    people = [text[begin:end] for begin, end, kind in found if kind == "person"]
+    if not people:
+        return []
+    plain, names = set(text.split()), {}
+    for person in people:
+        for n, word in enumerate(person.split(" ")):
+            if _NAME.fullmatch(word) and (n == 0 or word.lower() not in plain):
+                names.setdefault(word, (person, n))
+    begins, mentions = [begin for begin, _, _ in found], []
+    for m in _NAME.finditer(text):
+        if m[0] in names:
+            k = bisect_right(begins, m.start())
+            if (not k or found[k - 1][1] <= m.start()) and (k == len(found) or m.end() <= begins[k]):
+                mentions.append((*m.span(), *names[m[0]]))
+    return mentions
+
+
 def entity_key(kind: str, value: str) -> str:
     """Writings of one entity: case and, in numbers, separators make no difference."""
     if kind in ("number", "account"):
@@ -135,7 +180,7 @@ def _check_digit(digits: str) -> str:
 
 
 @lru_cache(maxsize=100_000)
-def surrogate_key(entity: str, key: bytes) -> str:
+def surrogate_key(entity: str, key: bytes, more_names: MoreNames = ()) -> str:
     """The surrogate's ``entity_key`` for an entity's."""
     kind, value = entity.split(":", 1)
     if kind == "address":
@@ -145,11 +190,13 @@ def surrogate_key(entity: str, key: bytes) -> str:
         number = _permuted(number, 1 << 32, key, kind)
         return f"{kind}:{'.'.join(str(number >> s & 255) for s in (24, 16, 8, 0))}"
     if kind == "person":
-        given, family = value.split(" ", 1)
-        names = _NAMES[next(n for n in _NAMES if n.lower() == given)]
-        place = [n.lower() for n in names].index(given)
-        given = names[_permuted(place, len(names), key, "given:" + names[0])].lower()
-        return f"{kind}:{given} {_same_format(family, key, kind)}"
+        given, *rest = value.split(" ")
+        known, parts = _given_names(more_names)[0], []
+        for part in given.split("-"):
+            names = known[part]
+            parts.append(names[_permuted(names.index(part), len(names), key, "given:" + names[0])])
+        rest = [w if w in _PARTICLES else _same_format(w, key, kind) for w in rest]
+        return f"{kind}:{' '.join(['-'.join(parts), *rest])}"
     if kind == "number":
         # The first digit tells the country or the card's network.
         if 13 <= len(value) <= 19 and _check_digit(value[:-1]) == value[-1]:
@@ -176,40 +223,51 @@ def _written_like(surrogate: str, original: str, kind: str) -> str:
     if kind == "secret" or original.islower():
         return value
     if kind == "person":
-        return " ".join("-".join(p.capitalize() for p in w.split("-")) for w in value.split(" "))
+        given, *rest = value.split(" ")
+        words = ["-".join(p.capitalize() for p in given.split("-"))]
+        for word, like in zip(rest, original.split(" ")[1:], strict=True):
+            words.append("".join(c.upper() if like[i : i + 1].isupper() else c for i, c in enumerate(word)))
+        return " ".join(words)
     if len(value) != len(original):
         return value
     return "".join(c.upper() if o.isupper() else c for c, o in zip(value, original, strict=True))
 
 
-def _entities(key: bytes):
+def _entities(key: bytes, more_names: MoreNames):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("entity", pa.string()), ("surrogate", pa.string())])
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                found = {entity_key(k, text[a:b]) for a, b, k in find_entities(text)}
-                rows += [{"doc_id": doc, "entity": e, "surrogate": surrogate_key(e, key)} for e in sorted(found)]
+                found = {entity_key(k, text[a:b]) for a, b, k in find_entities(text, more_names)}
+                rows += [{"doc_id": doc, "entity": e, "surrogate": surrogate_key(e, key, more_names)} for e in sorted(found)]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return find
 
 
-def _replace(key: bytes):
+def _replace(key: bytes, more_names: MoreNames):
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = batch.column("text").to_pylist(), []
             for n, (text, other) in enumerate(zip(texts, batch.column("others").to_pylist(), strict=True)):
-                found = find_entities(text) if text else []
-                counts.append(len(found))
+                found = find_entities(text, more_names) if text else []
                 if not found:
+                    counts.append(0)
                     continue
                 instead = {x["entity"]: x["surrogate"] for x in other or []}
+
+                def surrogate(kind: str, value: str, instead: dict[str, str] = instead) -> str:
+                    entity = entity_key(kind, value)
+                    return _written_like(instead.get(entity) or surrogate_key(entity, key, more_names), value, kind)
+
+                places = [(begin, end, surrogate(kind, text[begin:end])) for begin, end, kind in found]
+                for begin, end, person, word in find_mentions(text, found):
+                    places.append((begin, end, surrogate("person", person).split(" ")[word]))
+                counts.append(len(places))
                 parts, at = [], 0
-                for begin, end, kind in found:
-                    entity = entity_key(kind, text[begin:end])
-                    surrogate = instead.get(entity) or surrogate_key(entity, key)
-                    parts += [text[at:begin], _written_like(surrogate, text[begin:end], kind)]
+                for begin, end, new in sorted(places):
+                    parts += [text[at:begin], new]
                     at = end
                 texts[n] = "".join(parts) + text[at:]
             yield pa.RecordBatch.from_arrays(
@@ -220,7 +278,7 @@ def _replace(key: bytes):
     return replace
 
 
-def another_surrogate(entity: str, key: bytes, attempt: int) -> str:
+def another_surrogate(entity: str, key: bytes, attempt: int, more_names: MoreNames = ()) -> str:
     """A surrogate by a further key; after every eight attempts it may be a letter longer."""
     kind, value = entity.split(":", 1)
     more = "e" * (attempt // 8)
@@ -228,10 +286,10 @@ def another_surrogate(entity: str, key: bytes, attempt: int) -> str:
         value = value.replace("@", f"{more}@")
     elif kind in ("person", "secret"):
         value += more
-    return surrogate_key(f"{kind}:{value}", hashlib.blake2b(f"{attempt}".encode(), key=key).digest())
+    return surrogate_key(f"{kind}:{value}", hashlib.blake2b(f"{attempt}".encode(), key=key).digest(), more_names)
 
 
-def collisions(entities: DataFrame, key: bytes) -> DataFrame:
+def collisions(entities: DataFrame, key: bytes, more_names: MoreNames = ()) -> DataFrame:
     """Entities whose surrogate is taken, with one that is free: entity, surrogate.
 
     Taken means that it is an entity of the corpus, or another one's surrogate.
@@ -244,7 +302,7 @@ def collisions(entities: DataFrame, key: bytes) -> DataFrame:
     taken, solved, attempt = own.union(known.select("surrogate")), [], 0
     while open_ones.head(1):
         attempt += 1
-        again = F.udf(lambda e, n=attempt: another_surrogate(e, key, n), "string")
+        again = F.udf(lambda e, n=attempt: another_surrogate(e, key, n, more_names), "string")
         tried = written(open_ones.select("entity", again("entity").alias("surrogate")), "further-surrogates")
         free = tried.join(taken, "surrogate", "left_anti").groupBy("surrogate").agg(F.min("entity").alias("entity"))
         solved.append(written(free.select("entity", "surrogate"), "free-surrogates"))
@@ -253,20 +311,25 @@ def collisions(entities: DataFrame, key: bytes) -> DataFrame:
     return reduce(DataFrame.union, solved) if solved else known.limit(0)
 
 
-def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
+def with_surrogates(
+    docs: DataFrame, key: bytes, given_names: Mapping[tuple[str, str], Iterable[str]] | None = None
+) -> DataFrame:
     """Every document with its personal data replaced, and how many places that were (n_entities).
 
     ``docs`` has doc_id and text; its other columns stay as they are.  E-mail and IP addresses, phone, card and
     account numbers, passwords and tokens, and names that begin with a known
-    given name are replaced; all other text stays as it is.  A null text stays
+    given name are replaced, the latter also where one of their words stands alone
+    in the same document; all other text stays as it is.  ``given_names`` adds to
+    the known ones, by gender and script as in ``GIVEN_NAMES``.  A null text stays
     null.  ``key`` (up to 64 bytes) is secret: who has it can undo the mapping.
     Rows that share a doc_id are each replaced; collisions are not looked up for
     rows without one.
     """
+    more_names = tuple((*group, tuple(names)) for group, names in (given_names or {}).items())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = texts.where("text is not null").mapInArrow(_entities(key), "doc_id long, entity string, surrogate string")
+    found = texts.where("text is not null").mapInArrow(_entities(key, more_names), "doc_id long, entity string, surrogate string")
     found = written(found, "entities")
-    others = found.select("doc_id", "entity").distinct().join(collisions(found, key), "entity")
+    others = found.select("doc_id", "entity").distinct().join(collisions(found, key, more_names), "entity")
     others = written(
         others.groupBy("doc_id").agg(F.collect_list(F.struct("entity", "surrogate")).alias("others")), "other-surrogates"
     )
@@ -274,7 +337,7 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", rest.alias("row"))
     rows = rows.join(others, "doc_id", "left").select("text", "row", "others")
     types = f"text string, row {rows.schema['row'].dataType.simpleString()}, n_entities long"
-    replaced = rows.mapInArrow(_replace(key), types)
+    replaced = rows.mapInArrow(_replace(key, more_names), types)
     kept = (F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "n_entities")
     return replaced.select(*kept, "n_entities")
 

@@ -124,6 +124,25 @@ def test_surrogates_keep_format_identity_and_difference(odd_documents):
     assert len(numbers) == 3000
 
 
+def test_people_are_replaced_wherever_the_document_names_them(odd_documents):
+    # Made-up people.
+    texts = [
+        "Wolfgang Schneider met Priya Raman. Schneider's car was late, so Priya left; Raman too.",
+        "Ask Wolfgang Schneider or Jean-Pierre van der Berg, then John F. O'Neill. O'Neill knows.",
+        "Anna Green drinks green tea. The Green Party does not. Schneider is a tailor.",
+        "Zuzka Malá is here, and Malá stays.",
+    ]
+    more = {("female", "Latin"): ["Zuzka", "Anna"]}
+    got = {r.doc_id: r for r in with_surrogates(odd_documents(texts), KEY, more).collect()}
+    assert [got[i].n_entities for i in range(4)] == [5, 4, 1, 2]
+    for i, names in enumerate(["Schneider Raman", "Schneider Berg Neill", "Anna", "Malá"]):
+        assert not any(n in got[i].text for n in names.split())
+    given, family = got[0].text.split(" met ")[0].split(" ")
+    assert f". {family}'s car was late" in got[0].text and f"Ask {given} {family} or" in got[1].text
+    assert re.search(r"or \w+-\w+ van der [A-Z]\w+, then \w+ [A-Z]\. (O|[A-Z])'([A-Z]\w+)\. \1'\2 knows\.$", got[1].text)
+    assert got[2].text.endswith(" drinks green tea. The Green Party does not. Schneider is a tailor.")
+
+
 def test_surrogates_that_are_somebody_else_move_on(odd_documents):
     first = "number:15550102030"
     taken = surrogate_key(first, KEY)
