@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retention_analytics.llm.rolling import Spans, mix, rows_of, signed, text_blocks, words
 from retention_analytics.llm.tables import documents
 from retention_analytics.sources.tables import table_path
 from retention_analytics.storage import written
@@ -34,6 +35,8 @@ from retention_analytics.storage import written
 # Insults that need no learning, and their weight where no other is learnt.
 SEEDS = ("idiot", "moron", "stupid", "imbecile", "scumbag", "pathetic", "worthless", "disgusting", "loser", "trash")
 SEED_WEIGHT = 2.0
+# Fingerprints by which copies are found, and the min-hashes in each.
+_KEYS, _HASHES = 8, 16
 # Phrases in which such a word is no insult.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "trash collection", "sore loser rule")
 
@@ -110,6 +113,29 @@ def _sums(model: ToxicityModel, kept: list[str], name: str):
     return score
 
 
+def _copy_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of each text of which near copies share at least one.
+
+    Each stands for several min-hashes taken together, so that pages of one template
+    differ.  Texts of under 64 words have too few shingles for that and are compared whole.
+    """
+    for batch in batches:
+        for rows, data, offsets in text_blocks(batch):
+            n = rows.stop - rows.start
+            prints, begins, _ = words(data, offsets, fold=True)
+            triples = Spans(prints).windows(3)
+            row = rows_of(begins, np.arange(len(prints)))
+            own = np.flatnonzero(row[: len(triples)] == row[2:])
+            least = np.full((n, _HASHES * _KEYS), np.iinfo(np.uint64).max, np.uint64)
+            place = (triples[own] % np.uint64(_HASHES * _KEYS)).astype(np.int64)
+            np.minimum.at(least, (row[own], place), triples[own])
+            keys = mix(least).reshape(n, _KEYS, _HASHES).sum(axis=2, dtype=np.uint64)
+            few = np.diff(begins) < 64
+            keys[few] = Spans(prints).of(begins[:-1], begins[1:])[few, None]
+            lists = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * _KEYS, pa.array(signed(keys.ravel())))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows], lists], ["doc_id", "keys"])
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
@@ -160,15 +186,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000
 
     At most ``most_labels`` labels are used, drawn by a hash of doc_id, and at
     most ``most_terms`` entries are learnt; these bound what the driver holds.
-    Texts that begin alike count once, lest a copied text's own words pass for
-    insults.  Without labels of both kinds the model has its first entries only.
+    Copies and near copies count once, by the smallest doc_id, lest a copied
+    text's own words pass for insults.  Without labels of both kinds the model has its first entries only.
     """
     seeds = {f" {s}": SEED_WEIGHT for s in SEEDS}
     drawn = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
+    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_labels)
     texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
-    start = F.array_join(F.slice(F.split("text", r"\s+", 40), 4, 12), " ")
-    texts = written(texts.dropDuplicates(["doc_id"]).withColumn("start", start).dropDuplicates(["start"]).drop("start"), "labelled-texts")
+    texts = texts.groupBy("doc_id").agg(F.min(F.struct("toxic", "text")).alias("first")).select("doc_id", "first.*")
+    texts = written(texts, "labelled-texts")
+    firsts = texts.mapInArrow(_copy_keys, "doc_id long, keys array<long>")
+    for n in range(_KEYS):
+        firsts = firsts.groupBy(F.col("keys")[n]).agg(F.min(F.struct("doc_id", "keys")).alias("first")).select("first.*")
+    texts = texts.join(written(firsts.select("doc_id"), "different-texts"), "doc_id", "left_semi")
     sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return ToxicityModel(seeds)

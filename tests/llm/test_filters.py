@@ -72,6 +72,24 @@ def test_quality_measures_and_boilerplate(odd_documents, sentence):
     assert quality_verdicts(docs.limit(0)).collect() == []
 
 
+def test_labelled_texts_that_begin_alike_all_count(odd_documents, sentence, spark):
+    # Made-up insults below one header, and in texts of three words.
+    header = sentence(20)
+    for build in (lambda x: f"{header} {sentence(40)} {x}", lambda x: f"{sentence(1)} {sentence(1)} {x}"):
+        texts = [build("zwoxa" if i % 3 == 0 else sentence(1)) for i in range(300)]
+        labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+        assert any("zwox" in term for term in learn_toxicity(odd_documents(texts), labels).weights)
+
+
+def test_copies_of_a_labelled_text_count_once(odd_documents, sentence, spark):
+    copied = sentence(150).split(" ")
+    texts = [sentence(60) for _ in range(200)]
+    texts += [" ".join([*copied[:i], "edit", *copied[i + 1 :]]) for i in range(100)]
+    labels = spark.createDataFrame([(i, int(i >= 200 or i % 20 == 0)) for i in range(300)], "doc_id long, toxic int")
+    weights = learn_toxicity(odd_documents(texts), labels).weights
+    assert not any(f" {w}".startswith(term) for term in weights for w in copied)
+
+
 @pytest.mark.parametrize("share", [70, 80, 85, 90])
 def test_template_pages_are_no_copies(odd_documents, sentence, share):
     template = "\n".join(sentence(10) for _ in range(share // 5))
