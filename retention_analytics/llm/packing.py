@@ -3,8 +3,9 @@
 Hierarchical residual packing: every partition packs its own pieces best-fit,
 longest first.  Bins that are nearly full are done.  The others go up a tree as
 items of their own: each node packs the underfull bins of its children,
-best-fit again, and passes on what has found a partner but still has room.  A
-node sees a bounded number of pieces, whatever the size of the corpus.
+best-fit again, and passes on what has found a partner but still has room, and
+what is at most half full, which is one bin at most.  A node sees a bounded number
+of pieces, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -169,7 +170,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, slack: float = 0.02) ->
                 (F.col("shift") + F.coalesce("more", F.lit(0))).alias("shift"),
             )
             moves = written(earlier.unionByName(step.join(moves.select("bin"), "bin", "left_anti")), "moved-bins")
-        underfull = merged.where((F.col("bin") == F.col("parent")) & (F.col("members") > 1) & (F.col("fill") < room))
+        hopeful = (F.col("members") > 1) | (2 * F.col("fill") <= capacity)
+        underfull = merged.where((F.col("bin") == F.col("parent")) & hopeful & (F.col("fill") < room))
         underfull = underfull.select("bin", "node", "fill")
     if moves is None:
         return packed.withColumnRenamed("bin", "sequence_id").drop("node", "fill")

@@ -86,6 +86,17 @@ def test_underfull_bins_of_many_nodes_are_merged(spark, monkeypatch):
     assert len(places) < 67  # one bin for each node's three items and no merging would be more
 
 
+def test_bins_without_a_partner_are_tried_further_up(spark, monkeypatch):
+    monkeypatch.setattr("retention_analytics.llm.packing.PIECES_PER_NODE", 3)
+    sizes = [20 if i % 25 == 0 else 90 for i in range(300)]
+    rows = pack_pieces(spark.createDataFrame(list(enumerate(sizes)), "item long, length long"), 100).collect()
+    fills = defaultdict(int)
+    for r in rows:
+        fills[r.sequence_id] += r["length"]
+    assert sum(fills.values()) == sum(sizes) and max(fills.values()) <= 100
+    assert sum(n <= 50 for n in fills.values()) <= 1
+
+
 def test_best_fit_takes_the_fullest_bin():
     bins, offsets, fills = best_fit(np.array([6, 5, 4, 5]), 10)
     assert (bins.tolist(), offsets.tolist(), fills.tolist()) == ([0, 1, 0, 1], [0, 0, 6, 5], [10, 10])
