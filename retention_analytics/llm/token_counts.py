@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +77,9 @@ class Merges:
 class PrefixCounts:
     """Exact token counts at the prefixes of one text."""
 
-    def __init__(self, tokenizer: ChunkTokenizer, merges: Merges, chunks: list[str]):
+    def __init__(self, tokenizer: ChunkTokenizer, merges: Merges, chunks: list[str], ends: Iterable[int] | None = None):
         self.tokenizer, self.merges, self.chunks = tokenizer, merges, chunks
-        self.tokens = [0, *accumulate(tokenizer.cache[c] for c in chunks)]
+        self.tokens = [0, *(accumulate(tokenizer.cache[c] for c in chunks) if ends is None else ends)]
 
     @property
     def total(self) -> int:
@@ -135,18 +136,29 @@ _ALPHABET = byte_alphabet()
 _merges: dict[str, Merges] = {}
 
 
-def prefix_counter(path: str):
-    """A function from a list of texts to their ``PrefixCounts``."""
+def _tokenizer_and_merges(path: str) -> tuple[ChunkTokenizer, Merges]:
     tokenizer = chunk_tokenizer(path)
     if path not in _merges:
         _merges[path] = Merges(tokenizer.model, _ALPHABET)
+    return tokenizer, _merges[path]
+
+
+def stored_counts(path: str, text: str | None, chunk_ends: Iterable[int]) -> PrefixCounts:
+    """The counts at any prefix of a text, from its ``chunk_ends`` and without encoding it again."""
+    tokenizer, merges = _tokenizer_and_merges(path)
+    return PrefixCounts(tokenizer, merges, tokenizer.chunks(text or ""), chunk_ends)
+
+
+def prefix_counter(path: str):
+    """A function from a list of texts to their ``PrefixCounts``."""
+    tokenizer, merges = _tokenizer_and_merges(path)
 
     def count(texts: list[str]) -> Iterator[PrefixCounts]:
         for at in range(0, len(texts), 256):
             chunked = [tokenizer.chunks(t) for t in texts[at : at + 256]]
             tokenizer.learn(chunked)
             for chunks in chunked:
-                yield PrefixCounts(tokenizer, _merges[path], chunks)
+                yield PrefixCounts(tokenizer, merges, chunks)
             tokenizer.forget(chunked)
 
     return count
@@ -157,33 +169,37 @@ def token_counts(docs: DataFrame, tokenizer_path: str, budgets: tuple[int, ...]
 
     ``tokenizer_path`` names a tokenizers file with a byte-level BPE that every
     executor can read.  Special strings in a text count as one token, and no
-    token is added.  Returns doc_id, n_bytes, n_tokens and fits (array, one
-    entry a budget) for each row of ``docs``; a null text is empty.
+    token is added.  Returns doc_id, n_bytes, n_tokens, fits (array, one entry a
+    budget) and chunk_ends (array, the count at each chunk's end) for each row of
+    ``docs``; a null text is empty.  ``stored_counts`` answers other prefixes and
+    budgets from chunk_ends.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = prefix_counter(tokenizer_path)
         for batch in batches:
             found = [
-                (c.total, [c.fitting(b) for b in budgets]) for c in counter(batch.column("text").to_pylist())
+                (c.total, [c.fitting(b) for b in budgets], np.array(c.tokens[1:], np.int32))
+                for c in counter(batch.column("text").to_pylist())
             ]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("n_bytes"),
-                    pa.array([n for n, _ in found], pa.int64()),
-                    pa.array([f for _, f in found], pa.list_(pa.int64())),
+                    pa.array([n for n, _, _ in found], pa.int64()),
+                    pa.array([f for _, f, _ in found], pa.list_(pa.int64())),
+                    pa.array([e for _, _, e in found], pa.list_(pa.int32())),
                 ],
-                ["doc_id", "n_bytes", "n_tokens", "fits"],
+                ["doc_id", "n_bytes", "n_tokens", "fits", "chunk_ends"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, fits array<long>")
+    return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, fits array<long>, chunk_ends array<int>")
 
 
 def token_count_report(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Tokens of every document, and whether it exceeds 512."""
+    """Tokens of every document and of its prefixes that end with a chunk, and whether it exceeds 512."""
     path = tokenizer_path or default_tokenizer()
     return token_counts(documents(spark, tables_dir), path).select(
         "doc_id",
@@ -191,4 +207,5 @@ def token_count_report(spark: SparkSession, tables_dir: str, tokenizer_path: str
         "n_tokens",
         (F.col("n_tokens") > 512).alias("over_limit"),
         F.col("fits")[0].alias("chars_within_limit"),
+        "chunk_ends",
     )

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from retention_analytics.llm.chunks import default_tokenizer
 from retention_analytics.llm.encoder import text_encoder
 from retention_analytics.llm.packing import best_fit, pack_pieces, packed_documents
-from retention_analytics.llm.token_counts import prefix_counter, token_counts
+from retention_analytics.llm.token_counts import prefix_counter, stored_counts, token_counts
 
 PARTS = ["a", "the", " ", "  ", "\n", "\t", "'re", "'", "'ll ", "é", "1", "23", "!!", "<|endoftext|>", "\x1c", "\xa0", "日本", "aaaa", "²"]
 
@@ -41,6 +41,20 @@ def test_counts_at_every_prefix(texts):
             assert counts.at(size) == len(tokenizer.encode(text[:size], add_special_tokens=False).ids)
 
 
+def test_stored_counts_answer_any_prefix_and_budget(odd_documents, texts):
+    path = default_tokenizer()
+    rows = {r.doc_id: r for r in token_counts(odd_documents(texts), path).collect()}
+    plain = [i for i, t in enumerate(texts) if i != 2 and "<|" not in (t or "")][:40]
+    for i, counts in zip(plain, prefix_counter(path)([texts[i] or "" for i in plain]), strict=True):
+        stored = stored_counts(path, texts[i], rows[i].chunk_ends)
+        size = len(texts[i] or "")
+        assert stored.total == rows[i].n_tokens
+        assert [stored.at(n) for n in range(0, size, 1 + size // 20)] == [
+            counts.at(n) for n in range(0, size, 1 + size // 20)
+        ]
+        assert [stored.fitting(b) for b in (0, 3, 9, 700)] == [counts.fitting(b) for b in (0, 3, 9, 700)]
+
+
 def test_encoder_gives_the_tokenizers_ids(texts, ids):
     encode = text_encoder(default_tokenizer())
     assert [encode(t or "").tolist() for t in texts] == ids
