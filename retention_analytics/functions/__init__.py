@@ -9,6 +9,7 @@ from retention_analytics.functions.columns import (
     nan_to_null,
     nfc,
     normalized_language,
+    ranking_value,
     round_half_even,
     token_of,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "nan_to_null",
     "nfc",
     "normalized_language",
+    "ranking_value",
     "round_half_even",
     "token_of",
 ]

@@ -88,3 +88,8 @@ def round_half_even(c: Column | str, digits: int = 3) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     scale = float(10**digits)
     return F.rint(c * scale) / scale
+
+
+def ranking_value(mean: Column | str, digits: int = 12) -> Column:
+    """A mean to rank by: rounded, so that equal means tie whatever order their rows were summed in."""
+    return F.round(F.col(mean) if isinstance(mean, str) else mean, digits)

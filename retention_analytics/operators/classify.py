@@ -131,10 +131,28 @@ def forest_scores(fitted: FittedForest, rows: DataFrame) -> DataFrame:
     ).withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0))
 
 
-def forest_importances(session: SparkSession, fitted: FittedForest) -> DataFrame:
-    """Impurity importance per feature, normalized to sum to 1, ranked."""
-    imp = fitted.model.featureImportances.toArray()
-    total = float(sum(imp)) or 1.0
-    rows = sorted(((n, float(v) / total) for n, v in zip(fitted.features, imp)), key=lambda r: (-r[1], r[0]))
-    data = [(i + 1, n, v) for i, (n, v) in enumerate(rows)]
-    return session.createDataFrame(data, "position int, feature string, importance double")
+def forest_importances(nodes: DataFrame, features: list[str]) -> DataFrame:
+    """Share of each feature in the Gini decrease of all splits of a saved forest, ranked.
+
+    ``nodes`` is the table of tree nodes that MLlib saves with a forest
+    (:func:`saved_nodes`).  A split counts with the rows that reach it; the sums
+    run over all trees together, so that a tree with little to gain weighs little.
+    """
+    node = F.col("nodeData")
+    rows_reached = F.aggregate(node["impurityStats"], F.lit(0.0), lambda total, n: total + n)
+    gains = (
+        nodes.where(node["leftChild"] >= 0)
+        .groupBy(node["split"]["featureIndex"].alias("_feature"))
+        .agg(F.sum(node["gain"] * rows_reached).alias("_gain"))
+        .collect()
+    )
+    gain = {r["_feature"]: r["_gain"] for r in gains}
+    total = sum(gain.values()) or 1.0
+    shares = sorted(((n, gain.get(i, 0.0) / total) for i, n in enumerate(features)), key=lambda r: (-r[1], r[0]))
+    data = [(i + 1, n, v) for i, (n, v) in enumerate(shares)]
+    return nodes.sparkSession.createDataFrame(data, "position int, feature string, importance double")
+
+
+def saved_nodes(session: SparkSession, model_path: str) -> DataFrame:
+    """The tree nodes of a forest saved at ``model_path``."""
+    return session.read.parquet(f"{model_path}/data")

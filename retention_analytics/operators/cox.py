@@ -65,59 +65,83 @@ def _layout(p: int) -> dict[str, slice]:
     return out
 
 
+# Distinct durations whose sums one task holds before it passes them on.
+HELD_DURATIONS = 4096
+
+
+def _summed_by_duration(keys: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in descending order, each with the total of its rows of sums."""
+    distinct, inv = np.unique(-keys, return_inverse=True)
+    out = np.zeros((len(distinct), sums.shape[1]))
+    np.add.at(out, inv, sums)
+    return -distinct, out
+
+
 def _duration_partials(covs: list[str], b: np.ndarray, shift: float):
-    """mapInPandas body: per batch, sums per distinct duration packed in one array."""
+    """mapInPandas body: sums per distinct duration packed in one array, combined across batches."""
     p = len(covs)
     lay = _layout(p)
     ju, ku = np.triu_indices(p)
 
+    def batch_sums(pdf):
+        x = pdf[covs].to_numpy(dtype=float).reshape(len(pdf), p)
+        xb = x @ b
+        w = np.exp(xb - shift)
+        evf = (pdf["event"].to_numpy(dtype=float) == 1.0).astype(float)
+        keys, inv = np.unique(pdf["duration"].to_numpy(dtype=float), return_inverse=True)
+        g = len(keys)
+        vec = np.zeros((g, lay["_width"].stop))
+        xx = x[:, ju] * x[:, ku]
+        parts = {
+            "a0": w[:, None],
+            "e0": (w * evf)[:, None],
+            "xbs": (xb * evf)[:, None],
+            "d": evf[:, None],
+            "a1": x * w[:, None],
+            "e1": x * (w * evf)[:, None],
+            "xs": x * evf[:, None],
+            "a2": xx * w[:, None],
+            "e2": xx * (w * evf)[:, None],
+        }
+        for name, values in parts.items():
+            for c in range(values.shape[1]):
+                vec[:, lay[name].start + c] = np.bincount(inv, values[:, c], minlength=g)
+        return keys, vec
+
     def run(batches):
+        keys, sums = np.zeros(0), np.zeros((0, lay["_width"].stop))
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = pdf[covs].to_numpy(dtype=float).reshape(len(pdf), p)
-            xb = x @ b
-            w = np.exp(xb - shift)
-            ev = pdf["event"].to_numpy(dtype=float) == 1.0
-            evf = ev.astype(float)
-            keys, inv = np.unique(pdf["duration"].to_numpy(dtype=float), return_inverse=True)
-            g = len(keys)
-            vec = np.zeros((g, lay["_width"].stop))
-
-            def add(name, values):
-                sl = lay[name]
-                if values.ndim == 1:
-                    vec[:, sl.start] = np.bincount(inv, values, minlength=g)
-                else:
-                    for c in range(values.shape[1]):
-                        vec[:, sl.start + c] = np.bincount(inv, values[:, c], minlength=g)
-
-            xx = x[:, ju] * x[:, ku]
-            add("a0", w)
-            add("e0", w * evf)
-            add("xbs", xb * evf)
-            add("d", evf)
-            add("a1", x * w[:, None])
-            add("e1", x * (w * evf)[:, None])
-            add("xs", x * evf[:, None])
-            add("a2", xx * w[:, None])
-            add("e2", xx * (w * evf)[:, None])
-            yield pd.DataFrame({"duration": keys, "s": list(vec)})
+            new_keys, new_sums = batch_sums(pdf)
+            keys, sums = _summed_by_duration(np.r_[keys, new_keys], np.r_[sums, new_sums])
+            if len(keys) > HELD_DURATIONS:
+                yield pd.DataFrame({"duration": keys, "s": list(sums)})
+                keys, sums = keys[:0], sums[:0]
+        if len(keys):
+            yield pd.DataFrame({"duration": keys, "s": list(sums)})
 
     return run
 
 
 def _combine_durations(batches):
-    """mapInPandas body on a range partition: one packed row per duration, ascending."""
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    keys, inv = np.unique(pdf["duration"].to_numpy(dtype=float), return_inverse=True)
-    vals = np.stack(pdf["s"].to_numpy())
-    out = np.zeros((len(keys), vals.shape[1]))
-    np.add.at(out, inv, vals)
-    yield pd.DataFrame({"duration": keys, "s": list(out)})
+    """mapInPandas body on rows sorted by duration, descending: one packed row per duration.
+
+    A batch's last duration may go on in the next one, so it is held back.
+    """
+    keys, sums = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        new_keys, new_sums = pdf["duration"].to_numpy(dtype=float), np.stack(pdf["s"].to_numpy())
+        if keys is not None:
+            new_keys, new_sums = np.r_[keys, new_keys], np.r_[sums, new_sums]
+        new_keys, new_sums = _summed_by_duration(new_keys, new_sums)
+        if len(new_keys) > 1:
+            yield pd.DataFrame({"duration": new_keys[:-1], "s": list(new_sums[:-1])})
+        keys, sums = new_keys[-1:], new_sums[-1:]
+    if keys is not None:
+        yield pd.DataFrame({"duration": keys, "s": list(sums)})
 
 
 def _risk_totals(p: int):
@@ -139,39 +163,47 @@ def _risk_totals(p: int):
 
 
 def _risk_rows(p: int, offsets: dict[int, np.ndarray], block: int):
-    """mapInPandas body: risk-set sums of each event duration, one row per block of ties."""
+    """mapInPandas body: risk-set sums of each event duration, one row per block of ties.
+
+    Rows come in descending order of duration; ``offsets`` holds the sums of all
+    longer durations in other partitions.  Durations without an event give no row.
+    """
     lay = _layout(p)
     cols = np.r_[lay["a0"], lay["a1"], lay["a2"]]
     ecols = np.r_[lay["e0"], lay["e1"], lay["e2"]]
 
     def run(batches):
-        frames = [pdf for pdf in batches if not pdf.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values("duration", kind="stable")
-        vals = np.stack(pdf["s"].to_numpy())
-        pid = int(pdf["pid"].iloc[0])
-        risk = np.cumsum(vals[::-1, cols], axis=0)[::-1] + offsets.get(pid, 0.0)
-        d = vals[:, lay["d"].start].round().astype(np.int64)
-        keep = d > 0
-        risk, vals, d = risk[keep], vals[keep], d[keep]
-        nblk = -(-d // block)
-        idx = np.repeat(np.arange(len(d)), nblk)
-        first = np.r_[0, np.cumsum(nblk)[:-1]]
-        blk = np.arange(len(idx)) - np.repeat(first, nblk)
-        start = blk * block
-        stop = np.minimum(start + block, d[idx])
-        head = np.where(blk[:, None] == 0, vals[idx][:, np.r_[lay["xbs"], lay["xs"]]], 0.0)
-        yield pd.DataFrame(
-            {
-                "d": d[idx],
-                "l0": start,
-                "l1": stop,
-                "r": list(risk[idx]),
-                "e": list(vals[idx][:, ecols]),
-                "h": list(head),
-            }
-        )
+        running = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vals = np.stack(pdf["s"].to_numpy())
+            if running is None:
+                running = offsets[int(pdf["pid"].iloc[0])]
+            risk = np.cumsum(vals[:, cols], axis=0) + running
+            running = risk[-1]
+            d = vals[:, lay["d"].start].round().astype(np.int64)
+            keep = d > 0
+            if not keep.any():
+                continue
+            risk, vals, d = risk[keep], vals[keep], d[keep]
+            nblk = -(-d // block)
+            idx = np.repeat(np.arange(len(d)), nblk)
+            first = np.r_[0, np.cumsum(nblk)[:-1]]
+            blk = np.arange(len(idx)) - np.repeat(first, nblk)
+            start = blk * block
+            stop = np.minimum(start + block, d[idx])
+            head = np.where(blk[:, None] == 0, vals[idx][:, np.r_[lay["xbs"], lay["xs"]]], 0.0)
+            yield pd.DataFrame(
+                {
+                    "d": d[idx],
+                    "l0": start,
+                    "l1": stop,
+                    "r": list(risk[idx]),
+                    "e": list(vals[idx][:, ecols]),
+                    "h": list(head),
+                }
+            )
 
     return run
 
@@ -219,10 +251,11 @@ def _step_sums(frame: DataFrame, covs: list[str], b: np.ndarray, shift: float) -
     """Partial log-likelihood, score and information at ``b`` (shifted weights).
 
     Work per step: per-task partial sums by duration (map-side combine), a
-    range shuffle on duration that brings each duration's partials (at most
-    one per batch) together, a suffix sum across range partitions through
-    one small total per partition, and the Efron terms over blocks of tied
-    events spread round-robin over tasks.
+    range shuffle on duration, longest first, that brings each duration's
+    partials (about one a task) together, running sums across range
+    partitions through one small total per partition, and the Efron terms
+    over blocks of tied events spread round-robin over tasks.  Sorted
+    partitions are read batch by batch, so none has to fit into memory.
     """
     spark = frame.sparkSession
     p = len(covs)
@@ -236,7 +269,8 @@ def _step_sums(frame: DataFrame, covs: list[str], b: np.ndarray, shift: float) -
     )
     partials = rows.mapInPandas(_duration_partials(covs, b, shift), packed)
     per = (
-        partials.repartitionByRange(k, "duration")
+        partials.repartitionByRange(k, F.col("duration").desc())
+        .sortWithinPartitions(F.col("duration").desc())
         .mapInPandas(_combine_durations, packed)
         .withColumn("pid", F.spark_partition_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -248,7 +282,7 @@ def _step_sums(frame: DataFrame, covs: list[str], b: np.ndarray, shift: float) -
         }
         width = 1 + p + q
         offsets, running = {}, np.zeros(width)
-        for pid in sorted(totals, reverse=True):
+        for pid in sorted(totals):
             offsets[pid] = running.copy()
             running = running + totals[pid]
         risk = per.mapInPandas(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retention_analytics.functions.columns import token_of
+from retention_analytics.functions.columns import ranking_value, token_of
 from retention_analytics.operators.stats import equal_width_histogram, summary_stats
 
 MIN_PRACTICE = 30
@@ -54,7 +54,7 @@ def hardest_lexemes(
     stats = lexeme_stats(traces).where(
         (F.col("n_rows") >= min_rows) & F.col("mean_recall").isNotNull()
     )
-    return _ranked(stats, k, [F.col("mean_recall").asc(), F.col("lexeme_id").asc()]).select(
+    return _ranked(stats, k, [ranking_value("mean_recall").asc(), F.col("lexeme_id").asc()]).select(
         "position", "lexeme_id", "mean_recall", "n_rows"
     )
 
@@ -91,7 +91,7 @@ def lexeme_difficulty_by_language(
     stats = lexeme_stats(traces.where(F.col("learning_language").isNotNull()), ["learning_language"])
     stats = stats.where((F.col("n_rows") >= min_rows) & F.col("mean_recall").isNotNull())
     w = Window.partitionBy("learning_language").orderBy(
-        F.col("mean_recall").asc(), F.col("lexeme_id").asc()
+        ranking_value("mean_recall").asc(), F.col("lexeme_id").asc()
     )
     return (
         stats.withColumn("position", F.row_number().over(w).cast("int"))
@@ -113,7 +113,7 @@ def token_difficulty(traces: DataFrame, min_rows: int = MIN_PRACTICE) -> DataFra
     )
     stats = stats.where(F.col("n_rows") >= min_rows)
     w = Window.partitionBy("learning_language").orderBy(
-        F.col("mean_recall").asc_nulls_last(), F.col("token").asc()
+        ranking_value("mean_recall").asc_nulls_last(), F.col("token").asc()
     )
     return stats.withColumn("rank_in_language", F.row_number().over(w).cast("int")).select(
         "learning_language", "token", "mean_recall", "n_rows", "n_lexemes", "rank_in_language"

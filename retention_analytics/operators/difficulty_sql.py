@@ -17,9 +17,9 @@ HARDEST_LEXEMES_ANY_SUPPORT_SQL = f"""
 WITH {CURATED_TRACES_CTES},
 stats AS (SELECT lexeme_id, AVG(p_recall) AS mean_recall, CAST(COUNT(*) AS BIGINT) AS n_rows
           FROM curated GROUP BY lexeme_id HAVING AVG(p_recall) IS NOT NULL)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY mean_recall, lexeme_id) AS INTEGER) AS position,
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY round(mean_recall, 12), lexeme_id) AS INTEGER) AS position,
        lexeme_id, mean_recall, n_rows
-FROM stats ORDER BY mean_recall, lexeme_id LIMIT 10
+FROM stats ORDER BY round(mean_recall, 12), lexeme_id LIMIT 10
 """
 
 HARDEST_LEXEMES_REPORT_SQL = f"""
@@ -27,9 +27,9 @@ WITH {CURATED_TRACES_CTES},
 stats AS (SELECT lexeme_id, AVG(p_recall) AS mean_recall, CAST(COUNT(*) AS BIGINT) AS n_rows
           FROM curated GROUP BY lexeme_id
           HAVING COUNT(*) >= 30 AND AVG(p_recall) IS NOT NULL),
-top AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY mean_recall, lexeme_id) AS INTEGER) AS position,
+top AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY round(mean_recall, 12), lexeme_id) AS INTEGER) AS position,
                lexeme_id, mean_recall, n_rows
-        FROM stats ORDER BY mean_recall, lexeme_id LIMIT 20)
+        FROM stats ORDER BY round(mean_recall, 12), lexeme_id LIMIT 20)
 SELECT top.position, top.lexeme_id, top.mean_recall, top.n_rows,
        lexicon.lexeme_string, lexicon.lemma, lexicon.pos
 FROM top LEFT JOIN lexicon ON lexicon.lexeme_id = top.lexeme_id
@@ -53,7 +53,7 @@ stats AS (SELECT learning_language, lexeme_id, AVG(p_recall) AS mean_recall,
           GROUP BY learning_language, lexeme_id
           HAVING COUNT(*) >= 30 AND AVG(p_recall) IS NOT NULL),
 ranked AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY learning_language
-                                             ORDER BY mean_recall, lexeme_id) AS INTEGER) AS position
+                                             ORDER BY round(mean_recall, 12), lexeme_id) AS INTEGER) AS position
            FROM stats)
 SELECT learning_language, position, lexeme_id, mean_recall, n_rows FROM ranked WHERE position <= 20
 """
@@ -69,7 +69,7 @@ stats AS (SELECT learning_language, token, AVG(p_recall) AS mean_recall,
           GROUP BY learning_language, token HAVING COUNT(*) >= 30)
 SELECT learning_language, token, mean_recall, n_rows, n_lexemes,
        CAST(ROW_NUMBER() OVER (PARTITION BY learning_language
-                               ORDER BY mean_recall NULLS LAST, token) AS INTEGER) AS rank_in_language
+                               ORDER BY round(mean_recall, 12) NULLS LAST, token) AS INTEGER) AS rank_in_language
 FROM stats
 """
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retention_analytics.functions.columns import ranking_value
+
 COUNTERS = ["history_seen", "history_correct", "session_seen", "session_correct"]
 PROFILE_FEATURES = [
     "recall_mean",
@@ -28,7 +30,7 @@ def user_mean_recall(traces: DataFrame) -> DataFrame:
 
 def top_users(user_means: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` learners with the highest mean recall, ties by user_id."""
-    order = [F.col("mean_recall").desc(), F.col("user_id").asc()]
+    order = [ranking_value("mean_recall").desc(), F.col("user_id").asc()]
     top = user_means.where(F.col("mean_recall").isNotNull()).orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),

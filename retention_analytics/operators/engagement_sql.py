@@ -12,9 +12,9 @@ TOP_USERS_SQL = f"""
 WITH {CURATED_TRACES_CTES},
 m AS (SELECT user_id, AVG(p_recall) AS mean_recall, CAST(COUNT(*) AS BIGINT) AS n_rows
       FROM curated GROUP BY user_id HAVING AVG(p_recall) IS NOT NULL)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY mean_recall DESC, user_id COLLATE "C") AS INTEGER) AS position,
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY round(mean_recall, 12) DESC, user_id COLLATE "C") AS INTEGER) AS position,
        user_id, mean_recall, n_rows
-FROM m ORDER BY mean_recall DESC, user_id COLLATE "C" LIMIT 10
+FROM m ORDER BY round(mean_recall, 12) DESC, user_id COLLATE "C" LIMIT 10
 """
 
 USER_EVENT_COUNTS_SQL = f"""

@@ -14,6 +14,7 @@ by #keys + #chunks -- stitches the chunk boundaries together:
 
 - :func:`prefix_sums`: running totals (row numbers, at-risk counts, ...).
 - :func:`previous_row`: the previous row's values (``lag``).
+- :func:`last_known`: the last non-NULL value up to each row.
 - :func:`trailing_mean`: mean over the current and a few preceding rows.
 
 The sort key (keys + order columns) must identify rows uniquely, so that
@@ -166,6 +167,35 @@ def previous_row(
     return sequence_context(df, keys, order, lag_cols, None, prefix, num_chunks)
 
 
+def last_known(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    num_chunks: int | None = None,
+) -> DataFrame:
+    """Adds ``name``: the last non-NULL ``value`` of the key up to and including each row.
+
+    With rows that carry a value and rows that ask for it on one time line, this
+    is an as-of join in which no key has to fit into a task.
+    """
+    chunked = range_chunks(df, keys, order, False, num_chunks)
+    upto_here = (
+        Window.partitionBy(*keys, CHUNK)
+        .orderBy(*_order_cols(order, False))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = chunked.withColumn("_local", F.last(value, ignorenulls=True).over(upto_here))
+    ends = chunked.groupBy(*keys, CHUNK).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_end")
+    )
+    before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, CHUNK, F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    joined = _attach(local, carried, keys)
+    return joined.select(*df.columns, F.coalesce("_local", "_carried").alias(name))
+
+
 def trailing_mean(
     df: DataFrame,
     keys: Sequence[str],

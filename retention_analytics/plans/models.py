@@ -155,7 +155,8 @@ def _forest_run(spark: SparkSession, tables_dir: str) -> str:
         ).parquet(f"{path}/test_scores")
         scores = spark.read.parquet(f"{path}/test_scores")
         metrics.metric_rows(scores, "forest", fitted.n_train).write.mode("overwrite").parquet(f"{path}/metrics")
-        classify.forest_importances(spark, fitted).write.mode("overwrite").parquet(f"{path}/importances")
+        nodes = classify.saved_nodes(spark, f"{path}/model")
+        classify.forest_importances(nodes, cols).write.mode("overwrite").parquet(f"{path}/importances")
 
     return context.once(spark, tables_dir, "forest_run", build)
 

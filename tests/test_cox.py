@@ -68,3 +68,87 @@ def test_hazard_ratio_order(spark):
     assert [g[1] for g in got] == ["x", "z", "y"]
     assert [g[0] for g in got] == [1, 2, 3]
     assert got[2][2] == pytest.approx(np.exp(-0.2))
+
+
+# Published remission times of leukaemia patients in weeks, with a '+' where the patient was still in remission.
+TREATED = "6 6 6 6+ 7 9+ 10 10+ 11+ 13 16 17+ 19+ 20+ 22 23 25+ 32+ 32+ 34+ 35+"
+CONTROL = "1 1 2 2 3 4 4 5 5 8 8 8 8 11 11 12 12 15 17 22 23"
+
+
+@pytest.fixture(scope="module")
+def remission(spark):
+    rows = [(t, 0.0) for t in TREATED.split()] + [(t, 1.0) for t in CONTROL.split()]
+    data = [(i, float(t.rstrip("+")), int("+" not in t), x) for i, (t, x) in enumerate(rows)]
+    return spark.createDataFrame(data, "trace_id long, duration double, event int, control double")
+
+
+@pytest.fixture()
+def shuffle_partitions(spark, request):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(request.param))
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("shuffle_partitions", [1, 8, 200], indirect=True)
+def test_published_figures_at_any_number_of_partitions(spark, remission, shuffle_partitions):
+    fit = cox.fit_cox(remission, ["control"], penalizer=0.0)
+    assert fit.coef[0] == pytest.approx(1.572125, abs=1e-6)
+    assert fit.log_likelihood == pytest.approx(-85.008425, abs=1e-6)
+    row = cox.summary_table(spark, fit).first()
+    assert row["se"] == pytest.approx(0.412397, abs=1e-6)
+    assert row["z"] == pytest.approx(1.572125 / 0.412397, abs=1e-4)
+    assert row["exp_coef_lower"] == pytest.approx(np.exp(1.572125 - 1.959964 * 0.412397), rel=1e-5)
+
+
+def test_long_gaps_without_events(spark, remission):
+    """Rows that outlast every event change the risk sets alone."""
+    late = spark.createDataFrame(
+        [(100 + i, 100.0 + i, 0, float(i % 2)) for i in range(40)],
+        "trace_id long, duration double, event int, control double",
+    )
+    rows = remission.unionByName(late)
+    fit = cox.fit_cox(rows, ["control"], penalizer=0.0)
+    pdf = rows.toPandas()
+    x, duration, event = pdf[["control"]].to_numpy(), pdf["duration"].to_numpy(), pdf["event"].to_numpy()
+    assert fit.log_likelihood == pytest.approx(_efron_loglik(x, duration, event, fit.coef), rel=1e-9)
+    assert all(_efron_loglik(x, duration, event, fit.coef + h) < fit.log_likelihood for h in (-1e-3, 1e-3))
+
+
+def test_baseline_curve(remission):
+    fit = cox.fit_cox(remission, ["control"], penalizer=0.0)
+    pdf = remission.toPandas()
+    weight = np.exp(pdf["control"] * fit.coef[0])
+    hazard = 0.0
+    want = {}
+    for t in sorted(pdf["duration"].unique()):
+        hazard += pdf["event"][pdf["duration"] == t].sum() / weight[pdf["duration"] >= t].sum()
+        want[t] = hazard
+    got = {r["time"]: r for r in cox.baseline_survival(remission, fit).collect()}
+    assert sorted(got) == sorted(want)
+    for t, h in want.items():
+        assert got[t]["cumulative_hazard"] == pytest.approx(h, rel=1e-9)
+        assert got[t]["baseline_survival"] == pytest.approx(np.exp(-h), abs=1e-9)
+
+
+def test_proportional_hazards_statistic(remission):
+    """The statistic from residuals worked out one risk set at a time."""
+    fit = cox.fit_cox(remission, ["control"], penalizer=0.0)
+    pdf = remission.toPandas().sort_values(["duration", "trace_id"])
+    x, t, event = (pdf[c].to_numpy() for c in ("control", "duration", "event"))
+    w = np.exp(x * fit.coef[0])
+    residuals = []
+    for i in np.flatnonzero(event == 1):
+        dead = (t == t[i]) & (event == 1)
+        fractions = np.arange(dead.sum()) / dead.sum()
+        risk = t >= t[i]
+        mean = np.mean(
+            [((w * x)[risk].sum() - f * (w * x)[dead].sum()) / (w[risk].sum() - f * w[dead].sum()) for f in fractions]
+        )
+        residuals.append(x[i] - mean)
+    d, v = len(residuals), fit.covariance[0, 0]
+    g = np.arange(1, d + 1) - (d + 1) / 2
+    want = (g * np.array(residuals) * d * v).sum() ** 2 / (d * v * (g**2).sum())
+    got = {r["transform"]: r for r in cox.ph_assumption_test(remission, fit).collect()}
+    assert got["rank"]["test_statistic"] == pytest.approx(want, rel=1e-6)
+    assert not got["rank"]["violated"] and not got["km"]["violated"]
