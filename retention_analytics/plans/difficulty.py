@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retention_analytics.operators import ability, confusion
 from retention_analytics.operators import difficulty as ops
 from retention_analytics.plans import context
 from retention_analytics.plans.tables import write_table
@@ -60,3 +61,14 @@ def approx_lexeme_recall_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def approx_learners_per_lexeme(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and approximate distinct learners of every item."""
     return ops.approx_learners_per_lexeme(context.curated_traces(spark, tables_dir))
+
+
+def words_forgotten_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of words that learners often forget in the same session."""
+    return confusion.forgotten_together(context.curated_traces(spark, tables_dir))
+
+
+def ability_and_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of learners and words against an average counterpart; written as the ability table."""
+    table = ability.ability_and_difficulty(context.curated_traces(spark, tables_dir))
+    return write_table(spark, tables_dir, "ability_and_difficulty", table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retention_analytics.operators import daily
 from retention_analytics.operators import profile as ops
 from retention_analytics.operators.stats import equal_width_histogram, gaussian_kde
 from retention_analytics.plans import context
@@ -50,3 +51,13 @@ def scatter_point_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             "history_seen_vs_recall": ("history_seen", "p_recall"),
         },
     )
+
+
+def date_range_profile(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Profile the ``days`` days up to each day of the log from stored daily summaries."""
+
+    def build(path: str) -> None:
+        daily.daily_summaries(context.curated_traces(spark, tables_dir)).write.mode("overwrite").parquet(path)
+
+    summaries = spark.read.parquet(context.once(spark, tables_dir, "daily_summaries", build))
+    return daily.range_profiles(summaries, daily.trailing_ranges(summaries, days)).drop("first_day")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retention_analytics.operators import cohorts
 from retention_analytics.operators import engagement as ops
 from retention_analytics.operators import sequences
 from retention_analytics.plans import context
@@ -54,3 +55,8 @@ def user_time_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing five-instant mean recall per learner."""
     return sequences.rolling_recall(user_time_recall(spark, tables_dir))
+
+
+def learner_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the learners who started on a day that practise again some days later."""
+    return cohorts.return_cohorts(context.curated_traces(spark, tables_dir))

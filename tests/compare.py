@@ -51,3 +51,10 @@ def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
     g, w = _rows(got, cols), _rows(want, cols)
     bad = [(x, y) for x, y in zip(g, w) if not all(_close(a, b) for a, b in zip(x, y))]
     assert not bad, bad[:3]
+
+
+def curated_pandas(spark, tables_dir: str) -> pd.DataFrame:
+    """The curated traces as pandas rows."""
+    from retention_analytics.plans import context
+
+    return context.curated_traces(spark, tables_dir).toPandas()
