@@ -60,6 +60,11 @@ def trace_sequence_features(traces: DataFrame, keys: tuple[str, ...] = ("user_id
         ["timestamp", "p_recall"],
         position="attempt_idx",
     )
+    return described_rows(ctx, keys)
+
+
+def described_rows(ctx: DataFrame, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Gaps and changes of rows that have attempt_idx, prev_timestamp and prev_p_recall."""
     gap = (F.col("timestamp") - F.col("prev_timestamp")).cast("double") / 3600.0
     diff = F.col("p_recall") - F.col("prev_p_recall")
     return ctx.select(

@@ -76,6 +76,12 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n.removesuffix(".finished") for n in names if n.endswith(".finished"))
 
 
+def subfolders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Folders in ``path`` by name, with their full paths."""
+    fs, place = _file_system(spark, path)
+    return {f.getPath().getName(): f.getPath().toString() for f in fs.listStatus(place) if f.isDirectory()}
+
+
 def written(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back.
 
