@@ -32,11 +32,13 @@ _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _MEASURES = (
     "doc_id long, source string, "
     + ", ".join(f"{c} long" for c in _COUNTS)
-    + ", sketch array<int>, lines array<struct<line:long,words:long>>"
+    + ", least long, n_least long, sketch array<long>, lines array<struct<line:long,words:long>>"
 )
 
-# Least shingle fingerprints kept of a text; shorter texts are compared exactly.
-_SKETCH = 256
+# A sketch holds, in so many bits, whether each bit's number of least shingle fingerprints is odd.
+# Two sketches differ in about as many bits as the sets of fingerprints do in elements.
+_LEAST = 256
+_BITS = 512
 # Documents that share this much of their shingles are copies.  Two pages of which nine tenths are template share 0.82.
 _COPY = 0.85
 
@@ -72,14 +74,20 @@ def _lines(data: np.ndarray, offsets: np.ndarray, prints: np.ndarray, at: np.nda
     return row, Spans(prints).of(begin, end), end - begin, Spans(byte_values(data), 1).of(first, last)
 
 
-def _sketches(row: np.ndarray, prints: np.ndarray, n: int) -> pa.ListArray:
-    """The least ``_SKETCH`` different prints of each of n rows, as 31-bit numbers in order."""
+def _sketches(row: np.ndarray, prints: np.ndarray, n: int) -> list[pa.Array]:
+    """For each of n rows, its least print, the number of its least prints (``_LEAST`` at most), and their parities."""
     low = np.uint64(32)
     key = np.unique((row.astype(np.uint64) << low) | (prints >> np.uint64(33)))
     row = (key >> low).astype(np.int64)
-    kept = np.arange(len(key)) - np.searchsorted(row, row) < _SKETCH
-    bounds = np.searchsorted(row[kept], np.arange(n + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.array(key[kept].astype(np.uint32).view(np.int32)))
+    kept = np.arange(len(key)) - np.searchsorted(row, row) < _LEAST
+    row, number = row[kept], (key[kept] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    bounds = np.searchsorted(row, np.arange(n + 1))
+    count = np.diff(bounds)
+    least = pa.array(np.append(number, 0)[bounds[:-1]], mask=count == 0)
+    odd = np.bincount(row * _BITS + number % _BITS, minlength=n * _BITS) & 1
+    parities = np.packbits(odd.astype(bool)).view(np.int64)
+    ends = np.arange(0, len(parities) + 1, _BITS // 64, dtype=np.int32)
+    return [least, pa.array(count), pa.ListArray.from_arrays(ends, pa.array(parities))]
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,17 +129,21 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("doc_id")[rows],
                     batch.column("source")[rows],
                     *(pa.array(counts[c].astype(np.int64)) for c in _COUNTS),
-                    _sketches(word_row[own], triples, n),
+                    *_sketches(word_row[own], triples, n),
                     pa.ListArray.from_arrays(bounds, entries),
                 ],
-                ["doc_id", "source", *_COUNTS, "sketch", "lines"],
+                ["doc_id", "source", *_COUNTS, "least", "n_least", "sketch", "lines"],
             )
 
 
-def _alike(one: str, other: str) -> Column:
-    """Whether two sketches are those of copies."""
-    both = F.slice(F.array_sort(F.array_union(one, other)), 1, _SKETCH)
-    return F.size(F.array_intersect(both, F.array_intersect(one, other))) >= _COPY * F.size(both)
+def _alike() -> Column:
+    """Whether a document's sketch and that of its group's model are those of copies."""
+    differ = F.aggregate(
+        F.zip_with("sketch", "model_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x
+    )
+    # Sets of a given similarity differ in this many elements; some of these share a bit and cancel out.
+    elements = (F.col("n_least") + F.col("model_n_least")) * ((1 - _COPY) / (1 + _COPY))
+    return differ <= _BITS / 2 * (1 - F.exp(-2 * elements / _BITS))
 
 
 def _boilerplate(measured: DataFrame, max_docs: int) -> DataFrame:
@@ -146,16 +158,17 @@ def _boilerplate(measured: DataFrame, max_docs: int) -> DataFrame:
         .select("row", "source", F.col("rarest.line").alias("rarest"), "lines")
     )
     holders = written(holders, "frequent-line-holders")
-    sketches = holders.select("row", "source", "rarest").join(measured.select("row", "sketch"), "row")
+    sketches = holders.select("row", "source", "rarest").join(measured.select("row", "least", "n_least", "sketch"), "row")
 
     # The model of a group is one of its largest set of documents with the same least shingle.
-    sets = sketches.groupBy("source", "rarest", F.get("sketch", F.lit(0)).alias("least"))
+    sets = sketches.groupBy("source", "rarest", "least")
     sets = sets.agg(F.count("*").alias("docs"), F.min("row").alias("model"))
     models = sets.groupBy("source", "rarest").agg(F.max(F.struct("docs", "model")).alias("set"))
     models = models.select("source", "rarest", F.col("set.model").alias("model"))
-    models = models.join(measured.select(F.col("row").alias("model"), F.col("sketch").alias("other")), "model")
+    own = sketches.select(*[F.col(c).alias("model" if c == "row" else f"model_{c}") for c in ("row", "n_least", "sketch")])
+    models = models.join(own, "model")
     models = written(models, "copied-documents")
-    copies = sketches.join(models, ["source", "rarest"]).where(_alike("sketch", "other")).select("row", "model")
+    copies = sketches.join(models, ["source", "rarest"]).where(_alike()).select("row", "model")
     copies = written(copies, "copies")
 
     held = holders.join(copies, "row", "left").select(
@@ -181,10 +194,11 @@ def quality_verdicts(
     """Measures and a verdict for every row of ``docs`` (doc_id, text, source).
 
     ``base_failed``: fewer than 50 words, or more than half of the words in
-    three-word windows that come twice.  ``kept`` is false for those, for more
-    than ``most_symbols`` symbols a word, and for documents of which less than
-    ``least_left`` of the words is left without boilerplate: lines in more than
-    ``max_docs`` documents of one source, where copies count as one document.
+    three-word windows that come twice.  ``kept`` is false for those, and for
+    documents of which less than ``least_left`` of the words is left without
+    boilerplate: lines in more than ``max_docs`` documents of one source, where
+    copies count as one document.  ``too_many_symbols`` tells documents with more
+    than ``most_symbols`` symbols a word, whatever the verdict.
     ``boilerplate`` lists the fingerprints of such lines.
 
     A null text has no words.  Rows without a source form a source of their
@@ -196,14 +210,13 @@ def quality_verdicts(
     lost = _boilerplate(measured, max_docs)
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     lost_words = F.coalesce("n_boilerplate", F.lit(0).cast("long"))
-    good = (F.col("n_symbols") <= most_symbols * F.col("n_words")) & (
-        F.col("n_words") - lost_words >= least_left * F.col("n_words")
-    )
+    good = F.col("n_words") - lost_words >= least_left * F.col("n_words")
     return measured.join(lost, "row", "left").select(
         "doc_id",
         *_COUNTS,
         base_failed.alias("base_failed"),
         (~base_failed & good).alias("kept"),
+        (F.col("n_symbols") > most_symbols * F.col("n_words")).alias("too_many_symbols"),
         lost_words.alias("n_boilerplate"),
         "boilerplate",
     )
@@ -232,9 +245,10 @@ def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_boilerplate(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that ``verdicts`` keep, without their boilerplate lines.
 
+    Documents with too many symbols go as well.
     Returns the columns of ``docs``.
     """
-    kept = verdicts.where("kept").groupBy("doc_id").agg(F.first("boilerplate").alias("boilerplate"))
+    kept = verdicts.where("kept and not too_many_symbols").groupBy("doc_id").agg(F.first("boilerplate").alias("boilerplate"))
     rest = F.struct(*(c for c in docs.columns if c != "text"))
     packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", rest.alias("row"))
     found = packed.join(kept, "doc_id").select("text", "boilerplate", "row")

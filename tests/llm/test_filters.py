@@ -63,7 +63,8 @@ def test_quality_measures_and_boilerplate(odd_documents, sentence):
     assert measures(got[60]) == measures(got[61]) == (0, 0, 0, 0, 0)
     assert measures(got[62]) == (6, 7, 1, 1, 0)
     assert measures(got[65]) == (90, 90, 0, 0, 90)
-    assert [got[i].kept for i in range(60, 66)] == [False] * 6
+    assert [got[i].kept for i in range(60, 66)] == [False] * 3 + [True] + [False] * 2
+    assert [i for i, r in got.items() if r.too_many_symbols] == [62, 63]
     assert all(got[i].kept and got[i].n_boilerplate == 8 for i in range(30))
     assert all(got[i].kept and got[i].n_boilerplate == 0 for i in range(30, 60))
     kept = {r.doc_id: r for r in without_boilerplate(docs, verdicts).collect()}
