@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention_analytics.llm.components import connected_components
+from retention_analytics.llm.packed_texts import PACKED, grown_texts, shrunk_texts
 from retention_analytics.llm.rolling import Spans, mix, rows_of, signed, text_blocks, words
 from retention_analytics.llm.tables import documents
 from retention_analytics.storage import written
@@ -133,16 +134,28 @@ def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield from table.take(order[keep]).to_batches(max_chunksize=50_000)
 
 
-def _sets(size: int):
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(size: int, percent: int):
+    """The pairs of packed texts whose sets are similar enough."""
+
+    def sets(batch: pa.RecordBatch, side: str) -> list[np.ndarray]:
+        texts = pa.RecordBatch.from_arrays([batch.column(f"{side}_{c}") for c in ("size", "packed")], ["size", "packed"])
+        found = []
+        for rows, data, offsets in text_blocks(grown_texts(texts)):
+            row, grams = _shingles(data, offsets, size)
+            found += np.split(grams, np.searchsorted(row, np.arange(1, rows.stop - rows.start)))
+        return found
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_blocks(batch):
-                row, grams = _shingles(data, offsets, size)
-                bounds = np.searchsorted(row, np.arange(rows.stop - rows.start + 1)).astype(np.int32)
-                sets = pa.ListArray.from_arrays(bounds, pa.array(signed(grams)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows], sets], ["doc_id", "grams"])
+            for begin in range(0, batch.num_rows, 500):
+                some = batch.slice(begin, 500)
+                alike = []
+                for a, b in zip(sets(some, "a"), sets(some, "b"), strict=True):
+                    common = len(np.intersect1d(a, b, assume_unique=True))
+                    alike.append(100 * common >= percent * (len(a) + len(b) - common))
+                yield some.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    return collect
+    return verify
 
 
 def _side(frame: DataFrame, name: str) -> DataFrame:
@@ -162,16 +175,17 @@ def _sketches_agree(percent: int) -> Column:
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough; only their documents' sets are built."""
+    """The pairs (a, b) whose sets are similar enough.
+
+    Only texts of pairs are shuffled, packed: they take a fraction of the room of their sets.
+    """
     pairs = written(pairs, "candidate-pairs")
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    involved = texts.join(written(involved, "candidates"), "doc_id")
-    sets = written(involved.mapInArrow(_sets(size), "doc_id long, grams array<long>"), "shingle-sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("a_grams"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("b_grams"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("a_grams", "b_grams")))
-    union = F.size("a_grams") + F.size("b_grams") - F.col("common")
-    return both.where(100 * F.col("common") >= percent * union).select("a", "b")
+    involved = texts.where("text is not null").join(written(involved, "candidates"), "doc_id")
+    packed = written(involved.mapInArrow(shrunk_texts, PACKED), "candidate-texts")
+    left, right = (packed.toDF(side, f"{side}_size", f"{side}_packed") for side in "ab")
+    both = pairs.join(left, "a").join(right, "b")
+    return both.mapInArrow(_similar(size, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

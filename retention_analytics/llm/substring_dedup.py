@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retention_analytics.llm.packed_texts import PACKED, grown_texts, shrunk_texts
 from retention_analytics.llm.rolling import Spans, rows_of, seed_runs, signed, text_blocks, words
 from retention_analytics.llm.spans import kept_spans, merged_spans
 from retention_analytics.llm.tables import documents
@@ -45,26 +46,6 @@ def _seeds(gram: int, length: int):
     return find
 
 
-def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as zstd, a third smaller in a shuffle than what Spark's own codec leaves of them."""
-    codec = pa.Codec("zstd")
-    for batch in batches:
-        texts = [t.as_buffer() for t in batch.column("text").cast(pa.large_binary())]
-        packed = [codec.compress(t, asbytes=True) for t in texts]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([t.size for t in texts], pa.int64()), pa.array(packed, pa.binary())],
-            ["doc_id", "size", "packed"],
-        )
-
-
-def _grown(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The texts that :func:`_shrink` took in."""
-    codec = pa.Codec("zstd")
-    sizes = batch.column("size").to_pylist()
-    texts = [codec.decompress(t.as_buffer(), n, asbytes=True) for t, n in zip(batch.column("packed"), sizes, strict=True)]
-    return pa.RecordBatch.from_arrays([pa.array(texts, pa.large_binary())], ["text"])
-
-
 def _windows(length: int):
     """Two fingerprints of every window that starts in one of the row's ``runs``."""
 
@@ -75,7 +56,7 @@ def _windows(length: int):
             bounds = np.asarray(runs.offsets)
             fields = runs.values.flatten()
             first, count = (np.asarray(f).astype(np.int64) for f in fields)
-            for rows, data, offsets in text_blocks(_grown(batch)):
+            for rows, data, offsets in text_blocks(grown_texts(batch)):
                 prints, begins, _ = words(data, offsets)
                 own = slice(bounds[rows.start], bounds[rows.stop])
                 row = np.repeat(np.arange(rows.stop - rows.start), np.diff(bounds[rows.start : rows.stop + 1]))
@@ -121,7 +102,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, gram: int = 25) -> Data
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("begin", "windows")).alias("runs"))
     )
-    packed = texts.mapInArrow(_shrink, "doc_id long, size long, packed binary")
+    packed = texts.mapInArrow(shrunk_texts, PACKED)
     windows = written(packed.join(open_runs, "doc_id").mapInArrow(_windows(length), _WINDOWS), "edge-windows")
     first = windows.groupBy("print1", "print2").agg(F.min("doc_id").alias("first_doc"))
     partly = (
