@@ -1,5 +1,6 @@
 """Row-set comparison of a Spark result with a DuckDB result."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -18,6 +19,8 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if type(v) is dt.date:  # DuckDB hands dates to pandas as midnights
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
