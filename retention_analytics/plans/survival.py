@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retention_analytics.operators import resampling
 from retention_analytics.operators import survival as ops
 from retention_analytics.plans import context
 from retention_analytics.plans.tables import write_table
@@ -29,6 +30,11 @@ def km_confidence_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.confidence_band(ops.kaplan_meier(_records(spark, tables_dir)))
 
 
+def learner_survival_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95% band of the Kaplan-Meier curve at whole hours of a week, from resamples of whole learners."""
+    return resampling.learner_band(_records(spark, tables_dir, ["user_id"]))
+
+
 def km_median_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median retention time with record and event counts."""
     records = _records(spark, tables_dir)
