@@ -3,13 +3,15 @@
 Q-gram lemma filtering: a region that differs from an item of m characters by
 at most e edits still shares m + 1 - q (e + 1) of its q-grams, all on nearly
 the same diagonal (place in the document less place in the item).  Shared
-q-grams are counted in overlapping bands of diagonals.  Bands that reach the
-bound are verified by alignment within the band.
+q-grams are counted in overlapping bands of diagonals, as wide as the item's
+edits need.  Bands that reach the bound are verified by alignment within the band.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,117 +22,139 @@ from retention_analytics.llm.rolling import LOWER, rows_of, text_blocks
 from retention_analytics.llm.tables import documents
 from retention_analytics.sources.tables import table_path
 
+# Length of q-grams; items too short for it have shorter ones.
 Q = 12
 # Benchmark text sent to every task at a time.
 BLOCK_BYTES = 8 << 20
 _SLOTS = 1 << 22
+# An edit in the costs of an alignment, which also hold where it begins.
+_EDIT = 1 << 40
 _FOUND = "doc_id long, item_id long, begin long, end long, edits int"
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """An integer for every q-gram: eight bytes, mixed with the other four."""
-    if len(data) < Q:
+def _grams(data: np.ndarray, q: int) -> np.ndarray:
+    """An integer for every q-gram: its first eight bytes, mixed with the others."""
+    n = len(data) - q + 1
+    if n <= 0:
         return np.zeros(0, np.uint64)
-    data = np.ascontiguousarray(data)
-    n = len(data) - Q + 1
-    head = np.ndarray((n,), "<u8", data, strides=(1,))
-    tail = np.ndarray((n,), "<u4", data, offset=8, strides=(1,))
-    return head * np.uint64(0x9E3779B97F4A7C15) ^ (tail.astype(np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    data = np.append(data, np.zeros(16, np.uint8))
+    head, tail = (np.ndarray((n,), "<u8", data, offset=k, strides=(1,)) for k in (0, 8))
+    head = head & np.uint64((1 << 8 * min(q, 8)) - 1)
+    tail = tail & np.uint64((1 << 8 * max(q - 8, 0)) - 1)
+    return head * np.uint64(0x9E3779B97F4A7C15) ^ (tail + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-class BenchmarkIndex:
-    """The q-grams of a block of benchmark items."""
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(42)).astype(np.int64)
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.ids = np.array([i for i, _ in items], np.int64)
-        self.texts = [LOWER[np.frombuffer(t.encode(), np.uint8)] for _, t in items]
-        sizes = np.array([len(t) for t in self.texts])
-        # An item too short for its edits to leave a common q-gram gets fewer.
-        self.edits = np.clip((sizes * error_rate).astype(np.int64), 0, np.maximum(sizes // Q - 1, 0))
-        self.bound = np.maximum(sizes + 1 - Q * (self.edits + 1), 1)
-        self.band = int(2 * self.edits.max(initial=0) + 1)
-        grams = [_grams(t) for t in self.texts]
-        item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.zeros(0, np.int64)
-        grams = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
+
+class _GramIndex:
+    """Where the q-grams of some items are, for one length of q-grams."""
+
+    def __init__(self, texts: list[np.ndarray], items: np.ndarray, q: int):
+        self.q = q
+        grams = [_grams(texts[i], q) for i in items]
+        item = np.repeat(items, [len(g) for g in grams])
+        place = np.concatenate([np.arange(len(g)) for g in grams])
+        grams = np.concatenate(grams)
         order = np.argsort(grams, kind="stable")
-        self.item, self.place, grams = item[order], place[order], grams[order]
-        self.grams, self.first, self.count = np.unique(grams, return_index=True, return_counts=True)
+        self.item, self.place = item[order], place[order]
+        self.grams, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
         self.slots = np.zeros(_SLOTS, bool)
-        self.slots[self._slot(self.grams)] = True
-
-    @staticmethod
-    def _slot(grams: np.ndarray) -> np.ndarray:
-        return (grams >> np.uint64(42)).astype(np.int64)
+        self.slots[_slot(self.grams)] = True
 
-    def hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(place in data, item, place in item) of every shared q-gram."""
-        grams = _grams(data)
-        at = np.flatnonzero(self.slots[self._slot(grams)])
+    def hits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Text, item and diagonal of every shared q-gram; diagonals count from the text's start."""
+        grams = _grams(data, self.q)
+        at = np.flatnonzero(self.slots[_slot(grams)])
         known = np.searchsorted(self.grams, grams[at])
         fits = known < len(self.grams)
         fits[fits] = self.grams[known[fits]] == grams[at[fits]]
         at, known = at[fits], known[fits]
+        row = rows_of(offsets, at)
+        inside = at + self.q <= offsets[row + 1]
+        at, known, row = at[inside], known[inside], row[inside]
         count = self.count[known]
         entry = np.repeat(self.first[known] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.repeat(at, count), self.item[entry], self.place[entry]
+        return np.stack([np.repeat(row, count), self.item[entry], np.repeat(at - offsets[row], count) - self.place[entry]])
+
+
+class BenchmarkIndex:
+    """The q-grams of a block of benchmark items."""
+
+    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+        self.ids = np.array([i for i, _ in items], np.int64)
+        self.texts = [LOWER[np.frombuffer(t.encode(), np.uint8)] for _, t in items]
+        sizes = np.array([len(t) for t in self.texts])
+        self.edits = (sizes * error_rate).astype(np.int64)
+        # The longest q-grams of which at least one outlives all edits.
+        q = np.clip(sizes // (self.edits + 1), 1, Q)
+        self.bound = np.maximum(sizes + 1 - q * (self.edits + 1), 1)
+        self.indexes = [_GramIndex(self.texts, np.flatnonzero(q == k), int(k)) for k in np.unique(q)]
 
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """(row, item, begin, end, edits) of every item found in a text."""
+        """(row, item, begin, end, edits) of every place where a text holds an item."""
         data = LOWER[data]
-        at, item, place = self.hits(data)
-        row = rows_of(offsets, at)
-        inside = at + Q <= offsets[row + 1]
-        at, item, place, row = at[inside], item[inside], place[inside], row[inside]
-        # Diagonals count from the text's start; every one lies in two bands.
-        band = (at - offsets[row] - place) // self.band
+        row, item, diagonal = np.concatenate([index.hits(data, offsets) for index in self.indexes], axis=1)
+        # Shared q-grams of one place lie on at most edits + 1 diagonals, so in one of two overlapping bands.
+        band = diagonal // (self.edits[item] + 1)
         keys = np.stack([np.tile(row, 2), np.tile(item, 2), np.append(band, band - 1)])
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        new = np.ones(keys.shape[1], bool)
-        new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
-        begin = np.flatnonzero(new)
+        keys = keys[:, np.lexsort(keys[::-1])]
+        begin = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))[: keys.shape[1]])
         count = np.diff(np.append(begin, keys.shape[1]))
-        enough = count >= self.bound[keys[1, begin]]
-        last = None
-        for r, i, b in keys[:, begin[enough]].T.tolist():
+        bands = keys[:, begin[count >= self.bound[keys[1, begin]]]].T.tolist()
+        for (r, i), group in groupby(bands, lambda key: key[:2]):
             text = data[offsets[r] : offsets[r + 1]]
-            found = self.align(text, i, b * self.band, (b + 2) * self.band)
-            if found and (r, i, found[1]) != last:
-                last = (r, i, found[1])
-                yield r, i, *found
-
-    def align(self, text: np.ndarray, item: int, low: int, high: int) -> tuple[int, int, int] | None:
-        """(begin, end, edits) of the item's best alignment that starts on diagonals low to high."""
+            found, low, high = [], None, None
+            for _, _, b in group:
+                if high is not None and b > high + 1:
+                    found += self.alignments(text, i, low, high)
+                    low = None
+                low, high = b if low is None else low, b
+            found += self.alignments(text, i, low, high)
+            for begin_at, end, edits in _apart(found):
+                yield r, i, begin_at, end, edits
+
+    def alignments(self, text: np.ndarray, item: int, first: int, last: int) -> list[tuple[int, int, int]]:
+        """(edits, end, begin) of the item's best alignment at each end, within neighbouring bands.
+
+        Of alignments with equally few edits, the shortest counts.
+        """
         pattern, edits = self.texts[item], int(self.edits[item])
-        low, high = low - edits, high + edits
-        exact = text[max(0, low) : high + len(pattern)].tobytes().find(pattern.tobytes())
-        if exact >= 0:
-            begin = max(0, low) + exact
-            return begin, begin + len(pattern), 0
-        # Column j of row i is the cell of text place low + i + j.
-        width, far = high - low + 1, len(pattern) + 1
-        places = np.arange(width) + low
-        cost = np.where((places >= 0) & (places <= len(text)), 0, far)
-        start, steps = places.copy(), np.arange(width)
+        # An alignment leaves the diagonal of a shared q-gram by at most its edits.
+        low, high = first * (edits + 1) - edits, (last + 2) * (edits + 1) + edits
+        low, high = max(low, -edits), min(high, len(text) - len(pattern) + edits + 1)
+        # Cell j of row i is text place low + i + j; its cost is edits * _EDIT - begin.
+        places = np.arange(low, high)
+        far = (len(pattern) + 1) * _EDIT
+        cost = np.where((places >= 0) & (places <= len(text)), -places, far)
+        ways = np.arange(len(places)) * _EDIT
+        # Text under each cell, with a value beside it that no byte has.
+        around = np.full(len(places) + len(pattern), -1, np.int16)
+        begin, end = max(low, 0), min(low + len(around), len(text))
+        around[begin - low : end - low] = text[begin:end]
         for i, c in enumerate(pattern.tolist()):
-            at = places + i
-            known = (at >= 0) & (at < len(text))
-            differs = np.ones(width, np.int64)
-            differs[known] = text[at[known]] != c
-            step = np.where(known, cost + differs, far)
-            skip = np.append(cost[1:] + 1, far)
-            start = np.where(skip < step, np.append(start[1:], 0), start)
-            cost = np.minimum(step, skip)
+            under = around[i : i + len(places)]
+            step = np.where(under < 0, far, cost + (under != c) * _EDIT)
+            step[:-1] = np.minimum(step[:-1], cost[1:] + _EDIT)
             # Extra characters in the text: the cheapest cell to the left, plus the way.
-            ways = cost - steps
-            best = np.minimum.accumulate(ways)
-            came = np.maximum.accumulate(np.where(ways == best, steps, 0))
-            cost, start = best + steps, start[came]
-        end = int(np.argmin(cost))
-        if cost[end] > edits:
-            return None
-        return max(0, int(start[end])), min(len(text), int(places[end]) + len(pattern)), int(cost[end])
+            cost = np.minimum.accumulate(step - ways) + ways
+            cost[places + i + 1 > len(text)] = far
+        number = -(-cost // _EDIT)
+        at = np.flatnonzero(number <= edits)
+        return list(
+            zip(number[at].tolist(), (places[at] + len(pattern)).tolist(), (number[at] * _EDIT - cost[at]).tolist())
+        )
+
+
+def _apart(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(begin, end, edits) of alignments that don't overlap, those with the fewest edits first, then the earliest."""
+    taken: list[tuple[int, int, int]] = []
+    for edits, end, begin in sorted(found):
+        k = bisect(taken, (begin, end, edits))
+        if (k == 0 or taken[k - 1][1] <= begin) and (k == len(taken) or taken[k][0] >= end):
+            taken.insert(k, (begin, end, edits))
+    return taken
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -151,12 +175,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  A-Z count as
     a-z.  Returns doc_id, item_id, begin, end (bytes of the UTF-8 text) and
-    edits, one row for each place; documents without a match have none.  Null
-    texts match nothing, nor do items shorter than 12 bytes.  The benchmark is
-    compared in blocks of 8 MB, each with all documents.
+    edits, one row for each place; documents without a match have none.  Places
+    of one item don't overlap: those with fewer edits go first, then earlier
+    ones.  Items of any length are found; null and empty texts match nothing.
+    The benchmark is compared in blocks of 8 MB, each with all documents.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.octet_length("text") >= Q)
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.octet_length("text") >= Q)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("octet_length(text) > 0")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("octet_length(text) > 0")
     spark = docs.sparkSession
     found = spark.createDataFrame([], _FOUND)
     for block in _blocks(items):
