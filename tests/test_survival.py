@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,21 @@ def test_forgetting_rate(spark):
         (1, "falling", -0.25, 60),
         (2, "level", 0.0, 60),
     ]
+
+
+def test_half_life_of_learners_in_several_partitions(spark):
+    """One learner has most gaps, so several partitions solve for it together; others have only one kind of recall."""
+    rng = np.random.default_rng(6)
+    rows = [("busy", float(g), float(rng.random() < 2 ** (-g / 50))) for g in rng.uniform(0.1, 300, 900)]
+    rows += [(f"u{i % 9}", float(g), float(rng.random() < 2 ** (-g / 20))) for i, g in enumerate(rng.uniform(0.1, 90, 200))]
+    rows += [("x-all", float(g), 1.0) for g in range(1, 400)] + [("x-none", float(g), 0.0) for g in range(1, 400)]
+    features = spark.createDataFrame(rows, "user_id string, time_diff_hours double, p_recall double")
+    got = {r.user_id: r for r in forgetting.user_half_life(features).collect()}
+    want = pd.DataFrame(rows, columns=["user_id", "time_diff_hours", "recalled"])
+    want["forgotten"] = 1 - want["recalled"]
+    assert got.keys() == set(want["user_id"])
+    for user, own in want.groupby("user_id"):
+        assert got[user].n_rows == len(own)
+        life = forgetting.half_life(own)
+        assert got[user].half_life_hours == (life if not life else pytest.approx(life, rel=1e-10))
+    assert got["x-all"].half_life_hours is None and got["x-none"].half_life_hours == 0
