@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from datetime import date
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache, reduce
+from ipaddress import AddressValueError, IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +48,25 @@ _CAPITAL = "".join(c for c in map(chr, range(0x530)) if c.isupper())
 _CAPITALISED = rf"(?=[{_CAPITAL}])[^\W\d_]+(?:[-'’](?=[{_CAPITAL}])[^\W\d_]+)*"
 _NAME = re.compile(rf"\b{_CAPITALISED}")
 _PARTICLES = "van von der den de di da do dos del della du la le zu bin ibn al".split()
+_MONTHS = "january february march april may june july august september october november december".split()
+_MONTH = rf"(?i:{'|'.join(_MONTHS)})"
+# Ways to write a date: what finds it, the order of year, month and day in it, and how to write another.
+_DATES = (
+    (r"(\d{4})-(\d\d)-(\d\d)", "ymd", "{y}-{m:02}-{d:02}"),
+    (r"(\d\d?)/(\d\d?)/(\d{4})", "dmy", "{d:02}/{m:02}/{y}"),
+    (r"(\d\d?)\.(\d\d?)\.(\d{4})", "dmy", "{d:02}.{m:02}.{y}"),
+    (rf"(\d\d?) ({_MONTH}) (\d{{4}})", "dmy", "{d} {month} {y}"),
+    (rf"({_MONTH}) (\d\d?), (\d{{4}})", "mdy", "{month} {d}, {y}"),
+)
+_FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), 73_000
+_STREETS = "Street St Road Rd Avenue Ave Lane Ln Drive Boulevard Blvd Court Square Place Terrace Way".split()
 _PATTERNS = {
+    "birth": re.compile(
+        r"(?i:\b(?:born(?: on)?|date of birth|birth ?date|birthday|dob)\b[\"']?\s*[:=]?\s*[\"']?)"
+        rf"({'|'.join(re.sub(r'[(](?![?])', '(?:', pattern) for pattern, _, _ in _DATES)})(?!\w)"
+    ),
+    "street": re.compile(rf"\b[1-9]\d{{0,4}}[a-z]?(?: {_CAPITALISED}){{1,3}}? (?:{'|'.join(_STREETS)})\b"),
+    "ipv6": re.compile(r"(?<![\w:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
     "email": re.compile(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.(?=[A-Za-z]{2,})"),
     "secret": re.compile(
         r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b[\"']?\s*[:=]\s*[\"']?)([^\s\"',;]{6,})"
@@ -56,6 +76,8 @@ _PATTERNS = {
     "account": re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
 }
 _SECRET_WORD = re.compile(r"(?i)passw|pwd|secret|token|key")
+_BIRTH_WORD = re.compile(r"(?i)born|birth|dob")
+_HEX_GROUPS = re.compile(r":(?:[0-9A-Fa-f]{1,4}:){3}|::")
 _DIGITS = re.compile(r"\d.{0,3}\d")
 
 # Further given names: (gender, script, names).
@@ -89,6 +111,37 @@ def _given_names(more: MoreNames) -> tuple[dict[str, list[str]], re.Pattern]:
     return known, re.compile(person)
 
 
+def _written_date(text: str) -> tuple[date, str] | None:
+    """A date and how it is written; None if there is no such day from 1900 on.  Day goes before month in 3/4/2001."""
+    for pattern, order, form in _DATES:
+        if m := re.fullmatch(pattern, text):
+            part = dict(zip(order, m.groups(), strict=True))
+            month = part["m"].lower()
+            try:
+                day = date(int(part["y"]), _MONTHS.index(month) + 1 if month in _MONTHS else int(month), int(part["d"]))
+            except ValueError:
+                return None
+            return (day, form) if 0 <= day.toordinal() - _FIRST_DAY < _DAYS else None
+    return None
+
+
+def _hex_groups(text: str) -> list[int] | None:
+    """The eight groups of an IPv6 address; None for times, scopes in code and addresses of no one host."""
+    try:
+        number = int(IPv6Address(text))
+    except AddressValueError:
+        return None
+    groups = [number >> s & 0xFFFF for s in range(112, -1, -16)]
+    return groups if sum(g > 0 for g in groups) > 1 and re.search(r"\d", text) else None
+
+
+def _exists(kind: str, value: str) -> bool:
+    """Whether what looks like a date or an IPv6 address is one."""
+    if kind == "birth":
+        return _written_date(value) is not None
+    return kind != "ipv6" or _hex_groups(value) is not None
+
+
 def find_entities(text: str, more_names: MoreNames = ()) -> list[tuple[int, int, str]]:
     """(begin, end, kind) of personal data in the text, in order and apart from each other."""
     kinds = []
@@ -97,15 +150,17 @@ def find_entities(text: str, more_names: MoreNames = ()) -> list[tuple[int, int,
     digits = _DIGITS.search(text)
     if "=" in text or ":" in text:
         kinds += ["secret"] * bool(_SECRET_WORD.search(text))
+    if _HEX_GROUPS.search(text):
+        kinds.append("ipv6")
     if digits:
-        kinds += ["address", "account", "number"]
-    kinds.append("person")
+        kinds += ["birth"] * bool(_BIRTH_WORD.search(text)) + ["address", "account", "number"]
+    kinds += ["street", "person"]
     patterns = _PATTERNS | {"person": _given_names(more_names)[1]}
     found: list[tuple[int, int, str]] = []
     for kind in kinds:
         for m in patterns[kind].finditer(text):
-            begin, end = m.span(1) if kind == "secret" else m.span()
-            if all(end <= a or b <= begin for a, b, _ in found):
+            begin, end = m.span(1) if kind in ("secret", "birth") else m.span()
+            if _exists(kind, text[begin:end]) and all(end <= a or b <= begin for a, b, _ in found):
                 found.append((begin, end, kind))
     return sorted(found)
 
@@ -136,6 +191,10 @@ def entity_key(kind: str, value: str) -> str:
     """Writings of one entity: case and, in numbers, separators make no difference."""
     if kind in ("number", "account"):
         return f"{kind}:{re.sub(r'[^0-9A-Za-z]', '', value).lower()}"
+    if kind == "birth":
+        return f"{kind}:{_written_date(value)[0]}"
+    if kind == "ipv6":
+        return f"{kind}:{IPv6Address(value)}"
     return f"{kind}:{value if kind == 'secret' else value.lower()}"
 
 
@@ -189,6 +248,25 @@ def surrogate_key(entity: str, key: bytes, more_names: MoreNames = ()) -> str:
             number = number * 256 + min(int(part), 255)
         number = _permuted(number, 1 << 32, key, kind)
         return f"{kind}:{'.'.join(str(number >> s & 255) for s in (24, 16, 8, 0))}"
+    if kind == "birth":
+        day = date.fromisoformat(value).toordinal() - _FIRST_DAY
+        return f"{kind}:{date.fromordinal(_FIRST_DAY + _permuted(day, _DAYS, key, kind))}"
+    if kind == "ipv6":
+        # Groups of zeros stay, so the address can be written as briefly.
+        groups, number = _hex_groups(value), 0
+        own = [g for g in groups if g]
+        for g in own:
+            number = number * 0xFFFF + g - 1
+        number = _permuted(number, 0xFFFF ** len(own), key, f"{kind}:{[g > 0 for g in groups]}")
+        for i in reversed(range(8)):
+            if groups[i]:
+                number, g = divmod(number, 0xFFFF)
+                groups[i] = g + 1
+        return f"{kind}:{IPv6Address(':'.join(f'{g:x}' for g in groups))}"
+    if kind == "street":
+        # The kind of street stays, and house numbers don't begin with 0.
+        name, street = value.rsplit(" ", 1)
+        return f"{kind}:{name[0]}{_same_format(name[1:], key, f'{kind}:{name[0]}:{street}')} {street}"
     if kind == "person":
         given, *rest = value.split(" ")
         known, parts = _given_names(more_names)[0], []
@@ -220,6 +298,13 @@ def _written_like(surrogate: str, original: str, kind: str) -> str:
     if kind in ("number", "account"):
         rest = iter(value)
         value = "".join(next(rest) if c.isascii() and c.isalnum() else c for c in original)
+    if kind == "birth":
+        day = date.fromisoformat(value)
+        month = _MONTHS[day.month - 1].capitalize()
+        return _written_date(original)[1].format(y=day.year, m=day.month, d=day.day, month=month)
+    if kind == "ipv6":
+        value = IPv6Address(value).exploded if len(original) == 39 else value
+        return value.upper() if original.isupper() else value
     if kind == "secret" or original.islower():
         return value
     if kind == "person":
@@ -316,8 +401,8 @@ def with_surrogates(
 ) -> DataFrame:
     """Every document with its personal data replaced, and how many places that were (n_entities).
 
-    ``docs`` has doc_id and text; its other columns stay as they are.  E-mail and IP addresses, phone, card and
-    account numbers, passwords and tokens, and names that begin with a known
+    ``docs`` has doc_id and text; its other columns stay as they are.  E-mail, IP and street addresses, phone, card and
+    account numbers, dates of birth, passwords and tokens, and names that begin with a known
     given name are replaced, the latter also where one of their words stands alone
     in the same document; all other text stays as it is.  ``given_names`` adds to
     the known ones, by gender and script as in ``GIVEN_NAMES``.  A null text stays

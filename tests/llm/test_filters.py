@@ -2,6 +2,7 @@
 
 import random
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -184,3 +185,26 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, odd_documents, sentenc
         assert {r.doc_id for r in docs.collect()} == left
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
         assert {r.doc_id for r in packed} == left
+
+
+def test_dates_of_birth_streets_and_long_addresses(odd_documents):
+    # All of this personal data is made up.
+    texts = [
+        "She was born on 12 March 1985. DOB: 1985-03-12, date of birth: March 12, 1985; born 31/31/1985",
+        "Write to 14 Elm Tree Street, or to 14 ELM Tree Street; not 14 trees in a street.",
+        "Hosts 2001:db8::8a2e:370:7334 and 2001:0db8:0000:0000:0000:8a2e:0370:7334 at 12:30:45 ran std::vector and a::b.",
+        "The treaty of 12 March 1985 and version 1:2:3 stay.",
+    ]
+    got = {r.doc_id: (r.text, r.n_entities) for r in with_surrogates(odd_documents(texts), KEY).collect()}
+    assert [got[i][1] for i in range(4)] == [3, 2, 2, 0]
+    assert got[3][0] == texts[3]
+    m = re.fullmatch(
+        r"She was born on (\d+) ([A-Z][a-z]+) (\d{4})\. DOB: (\d{4})-\d\d-(\d\d), date of birth: (\w+) (\d+), (\d{4}); born 31/31/1985",
+        got[0][0],
+    )
+    day, month, year, *others = m.groups()
+    assert others == [year, day.zfill(2), month, day, year] and (day, month, year) != ("12", "March", "1985")
+    m = re.fullmatch(r"Write to (1\d [A-Z][a-z]{2} [A-Z][a-z]{3}) Street, or to (.*) Street; not 14 trees in a street\.", got[1][0])
+    assert m[1].lower() == m[2].lower() != "14 elm tree" and m[2].split()[1].isupper()
+    short, long = re.fullmatch(r"Hosts (\S+) and (\S{39}) at 12:30:45 ran std::vector and a::b\.", got[2][0]).groups()
+    assert IPv6Address(short) == IPv6Address(long) != IPv6Address("2001:db8::8a2e:370:7334") and "::" in short
