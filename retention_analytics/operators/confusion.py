@@ -62,7 +62,10 @@ def _practised_together(sessions: DataFrame, sets: DataFrame) -> DataFrame:
         .groupBy("lexeme_ids")
         .agg(F.min_by("lexeme_id", F.struct("_n", "lexeme_id")).alias("lexeme_id"))
     )
-    together = rarest.join(practised, "lexeme_id").where(F.size(F.array_except("lexeme_ids", "practised")) == 0)
+    # The sessions' files are far smaller than their rows in memory, so Spark could take them for a small table and
+    # send them all to every executor.  A merge join keeps them distributed; only sessions with a wanted word take part.
+    candidates = practised.join(rarest.select("lexeme_id").distinct(), "lexeme_id", "left_semi").hint("merge")
+    together = rarest.join(candidates, "lexeme_id").where(F.size(F.array_except("lexeme_ids", "practised")) == 0)
     return together.groupBy("lexeme_ids").agg(F.count("*").alias("n_practised"))
 
 

@@ -53,3 +53,12 @@ def test_dense_sessions(spark, min_sessions, min_share):
     got = _found(confusion.forgotten_together(traces, min_sessions, min_share))
     assert got == _every_subset(traces.toPandas(), min_sessions, min_share)
     assert bool(got) == (min_sessions < 1000)
+
+
+def test_sessions_are_never_sent_whole_to_every_task(spark):
+    sessions = spark.createDataFrame([(["a", "b", "c"],), (["a", "b"],)], "practised array<string>")
+    sets = spark.createDataFrame([(["a", "b"],)], "lexeme_ids array<string>")
+    counts = confusion._practised_together(sessions, sets)
+    assert [tuple(r) for r in counts.collect()] == [(["a", "b"], 2)]
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    assert "array_except" in next(line for line in plan.splitlines() if "SortMergeJoin" in line)
