@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: five stages, each over all that the one before it kept.
 
 A stage takes (spark, docs, tables_dir) and returns the documents that stay, with
-the columns of ``documents``; the last one returns their places in packed
+the columns of ``documents``; the last one returns their token ids, packed into
 sequences.  Every stage's result is written to the shared folder and read again.
 """
 

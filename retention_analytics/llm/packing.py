@@ -184,12 +184,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, slack: float = 0.02) ->
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Every document's pieces with their places in the packed sequences, and a checksum of their ids."""
+    """The packed sequences: every document's pieces with their token ids, a checksum of them, and their places.
+
+    A sequence is the ids of its pieces, joined in the order of their offsets.
+    """
     pieces = token_pieces(docs, tokenizer_path or default_tokenizer(), capacity)
-    pieces = written(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
-    return pack_pieces(pieces, capacity)
+    pieces = pieces.withColumns({"ids_crc32": F.crc32("ids"), "row": F.monotonically_increasing_id()})
+    pieces = written(pieces, "token-pieces")
+    places = pack_pieces(pieces.select("row", "length"), capacity).drop("length")
+    return pieces.join(places, "row").drop("row")
 
 
 def packing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
-    return packed_documents(documents(spark, tables_dir))
+    return packed_documents(documents(spark, tables_dir)).drop("ids")

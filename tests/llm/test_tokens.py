@@ -114,3 +114,12 @@ def test_bins_without_a_partner_are_tried_further_up(spark, monkeypatch):
 def test_best_fit_takes_the_fullest_bin():
     bins, offsets, fills = best_fit(np.array([6, 5, 4, 5]), 10)
     assert (bins.tolist(), offsets.tolist(), fills.tolist()) == ([0, 1, 0, 1], [0, 0, 6, 5], [10, 10])
+
+
+def test_sequences_hold_the_tokens_themselves(odd_documents, texts, ids):
+    parts = defaultdict(list)
+    for r in packed_documents(odd_documents(texts), capacity=64).collect():
+        assert len(r.ids) == 4 * r.length
+        parts[r.doc_id].append((r.start, bytes(r.ids)))
+    for doc, own in enumerate(ids):
+        assert np.frombuffer(b"".join(p for _, p in sorted(parts[doc])), "<u4").tolist() == [*own, 0]
