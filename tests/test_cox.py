@@ -152,3 +152,33 @@ def test_proportional_hazards_statistic(remission):
     got = {r["transform"]: r for r in cox.ph_assumption_test(remission, fit).collect()}
     assert got["rank"]["test_statistic"] == pytest.approx(want, rel=1e-6)
     assert not got["rank"]["violated"] and not got["km"]["violated"]
+
+
+@pytest.fixture()
+def small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_step_over_batches_needs_no_shuffle(spark, rows, small_batches):
+    """Durations that go on over batches and tasks, in jobs of one stage each."""
+    x, duration, event = rows
+    duration = np.where(np.arange(len(duration)) % 2 == 0, duration, np.arange(len(duration)) / 9)
+    data = [(i, float(duration[i]), int(event[i]), *map(float, x[i])) for i in range(len(duration))]
+    frame = spark.createDataFrame(data, "trace_id long, duration double, event int, a double, b double, c double")
+    b = np.array([0.3, -0.2, 0.1])
+    ordered = cox._ordered_rows(frame, ["a", "b", "c"])
+    spark.sparkContext.setJobGroup("step", "one Newton step")
+    value, slope, information = cox._step_sums(ordered, ["a", "b", "c"], b, 0.5)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup("step")
+    spark.sparkContext.setJobGroup("other", "")
+    assert jobs and all(len(tracker.getJobInfo(j).stageIds) == 1 for j in jobs)
+    assert value == pytest.approx(_efron_loglik(x, duration, event, b), rel=1e-12)
+    for j, h in enumerate(np.eye(3) * 1e-4):
+        up, down = (_efron_loglik(x, duration, event, b + d) for d in (h, -h))
+        assert slope[j] == pytest.approx((up - down) / 2e-4, rel=1e-5, abs=1e-5)
+        assert information[j, j] == pytest.approx((2 * value - up - down) / 1e-8, rel=1e-4)
