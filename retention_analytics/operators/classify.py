@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LABEL = "is_correct"
+FOREST_ROWS_PER_TASK = 250_000
 
 
 @dataclass
@@ -44,6 +45,15 @@ def _assemble(df: DataFrame, features: list[str]) -> DataFrame:
     )
 
 
+def _in_small_partitions(rows: DataFrame) -> DataFrame:
+    """Spread rows over more tasks where files are so dense that a task would hold too many.
+
+    MLlib keeps every row with its weight in each tree, half a kilobyte for 100 trees.
+    """
+    needed = math.ceil(rows.count() / FOREST_ROWS_PER_TASK)
+    return rows.repartition(needed, "trace_id") if needed > rows.rdd.getNumPartitions() else rows
+
+
 def fit_logistic(train: DataFrame, features: list[str], c: float = 1.0, max_iter: int = 500) -> FittedLogistic:
     """Minimize summed log-loss + ||w||^2 / (2C) on unscaled features, intercept free.
 
@@ -102,7 +112,7 @@ def fit_forest(
 ) -> FittedForest:
     """Gini forest of bootstrapped trees; ``features_per_split`` defaults to floor(sqrt(p))."""
     k = features_per_split or max(1, int(math.floor(math.sqrt(len(features)))))
-    data = _assemble(train, features).cache()
+    data = _in_small_partitions(_assemble(train, features)).cache()
     n = data.count()
     rf = RandomForestClassifier(
         featuresCol="features",

@@ -20,3 +20,11 @@ def test_gains_are_summed_over_trees_before_they_are_normalized(spark):
     table = spark.createDataFrame(nodes, NODES)
     got = [tuple(r) for r in classify.forest_importances(table, ["a", "b", "unused"]).orderBy("position").collect()]
     assert got == [(1, "a", pytest.approx(0.75)), (2, "b", pytest.approx(0.25)), (3, "unused", 0.0)]
+
+
+def test_dense_files_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(classify, "FOREST_ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id AS trace_id", "id % 2 AS is_correct", "id % 7 AS a").coalesce(1)
+    data = classify._in_small_partitions(classify._assemble(rows, ["a"]))
+    sizes = data.rdd.glom().map(len).collect()
+    assert len(sizes) == 10 and sum(sizes) == 1000 and max(sizes) < 200
