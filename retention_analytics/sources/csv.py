@@ -18,6 +18,9 @@ from retention_analytics.sources.tables import PRACTICE_TRACES_SCHEMA
 # Wall-clock time layout of logged_at in the CSV files.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Quoted line breaks keep a file from being split, so one task reads it whole.
+ROWS_PER_FILE = 250_000
+
 _OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -34,8 +37,8 @@ _OPTIONS = {
 
 
 def write_trace_csv(traces: DataFrame, path: str) -> None:
-    """Write the practice log as a folder of CSV files (one per partition)."""
-    traces.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    """Write the practice log as a folder of CSV files of at most :data:`ROWS_PER_FILE` rows."""
+    traces.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **_OPTIONS).csv(path)
 
 
 def read_trace_csv(spark: SparkSession, path: str) -> DataFrame:

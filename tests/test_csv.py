@@ -30,3 +30,13 @@ def test_round_trip_keeps_awkward_text(spark):
             if v == "":
                 r[i] = None
     assert [list(r) for r in got] == want
+
+
+def test_files_stay_small(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("retention_analytics.sources.csv.ROWS_PER_FILE", 10)
+    rows = spark.range(95).selectExpr("id AS trace_id", *[
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in PRACTICE_TRACES_SCHEMA.fields[1:]
+    ])
+    write_trace_csv(rows.coalesce(1), str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 10
+    assert sorted(r.trace_id for r in read_trace_csv(spark, str(tmp_path / "csv")).collect()) == list(range(95))
