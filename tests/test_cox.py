@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from retention_analytics.operators import cox
+from retention_analytics.storage import written
 
 
 def _efron_loglik(x, duration, event, b):
@@ -154,6 +156,28 @@ def test_proportional_hazards_statistic(remission):
     assert not got["rank"]["violated"] and not got["km"]["violated"]
 
 
+def test_covariate_table_is_written_in_the_order_of_the_fit(spark):
+    """The fit reads it as it is: no second sorted copy, and the same coefficients as from shuffled rows."""
+    rng = np.random.default_rng(5)
+    columns = ["attempt_idx", "session_seen", "session_correct", "history_seen", "history_correct"]
+    data = [
+        (i, float(rng.integers(0, 40)), int(rng.random() < 0.4), float(rng.random()), float(rng.random()), "de" if i % 3 else "en",
+         *map(int, rng.integers(1, 9, size=5)))
+        for i in range(300)
+    ]
+    features = spark.createDataFrame(
+        data,
+        "trace_id long, time_diff_hours double, forgotten int, prev_recall double, log_time_gap double, "
+        "learning_language string, " + ", ".join(f"{c} long" for c in columns),
+    )
+    table = written(cox.cox_frame_wide(features, ["de", "en"]), "covariates")
+    durations = [r["duration"] for r in table.orderBy("place").collect()]
+    assert durations == sorted((r[1] for r in data if r[1] > 0), reverse=True)
+    covs = cox.cox_covariates(["de", "en"])
+    assert cox._ordered_rows(table, covs).inputFiles() == table.inputFiles()
+    assert cox.fit_cox(table, covs).coef == pytest.approx(cox.fit_cox(table.drop("place").repartition(3), covs).coef, abs=1e-8)
+
+
 @pytest.fixture()
 def small_batches(spark):
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
