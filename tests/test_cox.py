@@ -156,6 +156,35 @@ def test_proportional_hazards_statistic(remission):
     assert not got["rank"]["violated"] and not got["km"]["violated"]
 
 
+def test_residual_test_of_ties_against_row_by_row_figures(spark, rows, small_batches):
+    """Both time scales with several covariates, tied events, and a written frame that is in order."""
+    x, duration, event = rows
+    names = ["a", "b", "c"]
+    data = [(i, float(duration[i]), int(event[i]), *map(float, x[i])) for i in range(len(duration))]
+    frame = spark.createDataFrame(data, "trace_id long, duration double, event int, a double, b double, c double")
+    fit = cox.fit_cox(frame, names)
+    w = np.exp(x @ fit.coef)
+    dead = sorted(np.flatnonzero(event == 1), key=lambda i: (duration[i], i))
+    residuals, forgotten, survival, at = [], [], 1.0, None
+    for i in dead:
+        tied, risk = (duration == duration[i]) & (event == 1), duration >= duration[i]
+        share = np.arange(tied.sum()) / tied.sum()
+        means = [((w[risk] @ x[risk]) - f * (w[tied] @ x[tied])) / (w[risk].sum() - f * w[tied].sum()) for f in share]
+        residuals.append(x[i] - np.mean(means, axis=0))
+        if duration[i] != at:
+            survival, at = survival * (1 - tied.sum() / risk.sum()), duration[i]
+        forgotten.append(1 - survival)
+    scaled = len(dead) * np.array(residuals) @ fit.covariance
+    ordered = cox._by_risk(frame).withColumn("place", F.monotonically_increasing_id())
+    for tested in (frame, written(ordered, "in-order")):
+        got = {(r["covariate"], r["transform"]): r["test_statistic"] for r in cox.ph_assumption_test(tested, fit).collect()}
+        for label, g in (("rank", np.arange(1.0, len(dead) + 1)), ("km", np.array(forgotten))):
+            g = g - g.mean()
+            for j, name in enumerate(names):
+                want = (g @ scaled[:, j]) ** 2 / (len(dead) * fit.covariance[j, j] * (g @ g))
+                assert got[name, label] == pytest.approx(want, rel=1e-6)
+
+
 def test_covariate_table_is_written_in_the_order_of_the_fit(spark):
     """The fit reads it as it is: no second sorted copy, and the same coefficients as from shuffled rows."""
     rng = np.random.default_rng(5)
