@@ -27,15 +27,21 @@ def _micros(time: Column) -> Column:
     return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
 
 
+def _pair() -> Column:
+    """The learner and word as 128 bits of a SHA-256: half as long as the two ids, and sorted as often."""
+    text = F.concat(F.length("user_id").cast("string"), F.lit(":"), "user_id", "lexeme_id")
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias("pair")
+
+
 def owned_scores(traces: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Scores with the learner and word that they are about; of equal times, the largest score.
+    """Scores with the ``pair`` of learner and word that they are about; of equal times, the largest score.
 
     Missing scores, and those of unknown traces, are left out.  Copies collapse
     before the join, and adaptive execution splits a trace with very many scores.
     """
     known = predictions.where(F.col("p_recall_hat").isNotNull() & ~F.isnan("p_recall_hat"))
     newest = known.groupBy("trace_id", "scored_at").agg(F.max("p_recall_hat").alias("p_recall_hat"))
-    return newest.join(traces.select("trace_id", "user_id", "lexeme_id"), "trace_id")
+    return newest.join(traces.select("trace_id", _pair()), "trace_id")
 
 
 def presession_frame(traces: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -44,30 +50,27 @@ def presession_frame(traces: DataFrame, predictions: DataFrame) -> DataFrame:
     ``prior_score`` and ``prior_scored_at`` are NULL where no score was made
     before the session's start.
     """
-    keys = ["user_id", "lexeme_id"]
     sessions = traces.where(F.col("session_correct").isNotNull()).select(
-        *keys,
+        _pair(),
         (F.col("timestamp") * 1_000_000).alias("_at"),
         F.lit(0).alias("_is_score"),  # a score made at the session's very start comes after it
         F.lit(0.0).alias("_score"),
         "trace_id",
-        "timestamp",
         *COUNTERS,
         is_correct().alias("is_correct"),
     )
     scores = owned_scores(traces, predictions).select(
-        *keys,
+        "pair",
         _micros(F.col("scored_at")).alias("_at"),
         F.lit(1).alias("_is_score"),
         F.col("p_recall_hat").alias("_score"),
-        "trace_id",
         F.struct(F.col("p_recall_hat").alias("score"), "scored_at").alias("_made"),
     )
     line = sessions.unionByName(scores, allowMissingColumns=True)
-    seen = last_known(line, keys, ["_at", "_is_score", "_score", "trace_id"], "_made", "_prior")
-    return seen.where("_is_score = 0").select(
+    order = ["_at", "_is_score", "_score", "trace_id"]
+    return last_known(line, ["pair"], order, "_made", "_prior", wanted=F.col("_is_score") == 0).select(
         "trace_id",
-        "timestamp",
+        F.expr("_at div 1000000").alias("timestamp"),
         F.col("_prior.score").alias("prior_score"),
         F.col("_prior.scored_at").alias("prior_scored_at"),
         *COUNTERS,

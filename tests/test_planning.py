@@ -110,6 +110,26 @@ def test_last_known_with_a_hot_key(spark, pieces):
         assert known[i] == (max(upto)[2] if upto else None)
 
 
+def test_last_known_over_small_batches_shuffles_rows_once(spark):
+    """Values go on over batches and chunks; distinct keys don't make the rows move again."""
+    rows = [(i, f"k{i // 90}" if i < 270 else f"k{i}", f"v{i}" if i % 50 == 7 else None) for i in range(600)]
+    frame = spark.createDataFrame(rows, "id long, key string, value string")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "7")
+    try:
+        got = ordered.last_known(frame, ["key"], ["id"], "value", "known", num_chunks=9, wanted=F.col("id") % 2 == 0)
+        known = {r["id"]: r["known"] for r in got.collect()}
+    finally:
+        spark.conf.set(batch, before)
+    want, last = {}, {}
+    for i, key, value in rows:
+        last[key] = value or last.get(key)
+        want[i] = last[key]
+    assert known == {i: v for i, v in want.items() if i % 2 == 0}
+    assert "hashpartitioning" not in got._jdf.queryExecution().toString()
+
+
 def test_later_scores_do_not_leak(spark):
     """Scores made at or after a session, for it or for others, change nothing about it."""
     traces = spark.createDataFrame(
