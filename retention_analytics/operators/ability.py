@@ -108,10 +108,19 @@ def _learner_rows(batches):
         yield pd.DataFrame({"user_id": names, "ability": ability})
 
 
-def _by_learner(answers: DataFrame, words: DataFrame) -> DataFrame:
-    """Answers with the ease of their word, learner by learner."""
+def _learners(answers: DataFrame) -> DataFrame:
+    """A row per learner with the counts of all words, written once; it is bounded by the vocabulary."""
+    counts = F.collect_list(F.struct("lexeme_id", "n", "right")).alias("counts")
+    return written(answers.groupBy("user_id").agg(counts), "learner-answers")
+
+
+def _by_learner(learners: DataFrame, words: DataFrame) -> DataFrame:
+    """Answers with the ease of their word, learner by learner.
+
+    A number per word goes to every task, so the answers stay where and in the order they are.
+    """
     ease = words.select("lexeme_id", (-F.col("e")).alias("ease"))
-    return answers.join(ease, "lexeme_id").repartition("user_id").sortWithinPartitions("user_id")
+    return learners.select("user_id", F.inline("counts")).join(F.broadcast(ease), "lexeme_id")
 
 
 def _products(words: DataFrame) -> np.ndarray:
@@ -156,16 +165,18 @@ def _combined(factors: np.ndarray, steps: int) -> Column:
     return sum((F.lit(float(f)) * v for f, v in zip(factors, vectors)), F.lit(0.0))
 
 
-def fit_words(answers: DataFrame, tolerance: float = 3e-6, max_steps: int = 200) -> DataFrame:
+def fit_words(learners: DataFrame, tolerance: float = 3e-6, max_steps: int = 200) -> DataFrame:
     """The optimum for the words: ``lexeme_id`` and ``e``, difficulty minus b.
 
+    ``learners`` come from :func:`_learners` and are read once for each step.
+
     Slopes and steps are scaled by each word's own curvature at the start.  The
     search ends when the slope, as a vector over all words, is shorter than ``tolerance``.
     """
 
     def evaluated(moved: DataFrame) -> tuple[DataFrame, float]:
         """Words with the slope of the objective at ``e``, and the objective."""
-        sums = _by_learner(answers, moved).mapInPandas(
+        sums = _by_learner(learners, moved).mapInPandas(
             _word_sums, "lexeme_id string, loss double, slope double, bend double"
         )
         sums = sums.groupBy("lexeme_id").agg(*[F.sum(c).alias(c) for c in ("loss", "slope", "bend")])
@@ -179,7 +190,7 @@ def fit_words(answers: DataFrame, tolerance: float = 3e-6, max_steps: int = 200)
         return table.drop("loss", "slope"), total[0] + (total[2] - total[1] * mean) / 2
 
     none = F.array().cast("array<double>")
-    start = answers.select("lexeme_id").distinct().select(
+    start = learners.select(F.inline("counts")).select("lexeme_id").distinct().select(
         "lexeme_id",
         F.lit(0.0).alias("e"),
         F.lit(None).cast("double").alias("scale"),
@@ -224,9 +235,10 @@ def ability_and_difficulty(traces: DataFrame, tolerance: float = 3e-6) -> DataFr
     columns = "kind string, id string, n_answers bigint, accuracy double, adjusted_accuracy double"
     if not total[1] or total[0] == total[1]:
         return traces.sparkSession.createDataFrame([], columns)
-    words = fit_words(answers, tolerance)
+    by_learner = _learners(answers)
+    words = fit_words(by_learner, tolerance)
     b = -words.agg(F.avg("e")).first()[0]
-    learners = _by_learner(answers, words).mapInPandas(_learner_rows, "user_id string, ability double")
+    learners = _by_learner(by_learner, words).mapInPandas(_learner_rows, "user_id string, ability double")
 
     def accuracies(kind: str, key: str, scores: DataFrame) -> DataFrame:
         counts = answers.groupBy(key).agg(F.sum("n").alias("n_answers"), F.sum("right").alias("_right"))
@@ -238,6 +250,6 @@ def ability_and_difficulty(traces: DataFrame, tolerance: float = 3e-6) -> DataFr
             (1 / (1 + F.exp(-F.col("score")))).alias("adjusted_accuracy"),
         )
 
-    by_learner = learners.select("user_id", (F.col("ability") + F.lit(b)).alias("score"))
-    by_word = words.select("lexeme_id", (-F.col("e")).alias("score"))
-    return accuracies("learner", "user_id", by_learner).unionByName(accuracies("lexeme", "lexeme_id", by_word))
+    learner_scores = learners.select("user_id", (F.col("ability") + F.lit(b)).alias("score"))
+    word_scores = words.select("lexeme_id", (-F.col("e")).alias("score"))
+    return accuracies("learner", "user_id", learner_scores).unionByName(accuracies("lexeme", "lexeme_id", word_scores))

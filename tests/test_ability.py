@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from retention_analytics.operators import ability
 
@@ -75,3 +76,21 @@ def test_recovers_simulated_difficulty(spark):
 def test_one_outcome_only(spark, right):
     traces = spark.createDataFrame([("u", "w", 2, right), ("v", "w", 2, right)], TRACES)
     assert ability.ability_and_difficulty(traces).count() == 0
+
+
+def test_steps_leave_the_answers_in_place(spark):
+    """However small the tables that Spark would broadcast by itself, a step doesn't shuffle the answers."""
+    rows = [(f"u{i % 7}", f"w{i}", 3, i % 4) for i in range(60)]
+    answers = spark.createDataFrame(rows, "user_id string, lexeme_id string, n long, right long")
+    words = answers.select("lexeme_id", F.lit(0.5).alias("e"))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        placed = ability._by_learner(ability._learners(answers), words)
+        assert "hashpartitioning" not in placed._jdf.queryExecution().toString()
+        got = [tuple(r) for r in placed.select("user_id", "lexeme_id", "n", "right").collect()]
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(got) == sorted(rows)
+    assert sum(a[0] != b[0] for a, b in zip(got, got[1:])) == 6
