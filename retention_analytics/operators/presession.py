@@ -27,6 +27,12 @@ def _micros(time: Column) -> Column:
     return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
 
 
+def _utc(micros: Column) -> Column:
+    """The time that :func:`_micros` counts to."""
+    zero = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return zero + F.make_dt_interval(secs=(micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)"))
+
+
 def _pair() -> Column:
     """The learner and word as 128 bits of a SHA-256: half as long as the two ids, and sorted as often."""
     text = F.concat(F.length("user_id").cast("string"), F.lit(":"), "user_id", "lexeme_id")
@@ -34,21 +40,20 @@ def _pair() -> Column:
 
 
 def owned_scores(traces: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Scores with the ``pair`` of learner and word that they are about; of equal times, the largest score.
+    """Scores with the ``pair`` of learner and word that they are about.
 
-    Missing scores, and those of unknown traces, are left out.  Copies collapse
-    before the join, and adaptive execution splits a trace with very many scores.
+    Missing scores, and those of unknown traces, are left out.  Adaptive execution
+    splits a trace with very many scores.
     """
     known = predictions.where(F.col("p_recall_hat").isNotNull() & ~F.isnan("p_recall_hat"))
-    newest = known.groupBy("trace_id", "scored_at").agg(F.max("p_recall_hat").alias("p_recall_hat"))
-    return newest.join(traces.select("trace_id", _pair()), "trace_id")
+    return known.select("trace_id", "scored_at", "p_recall_hat").join(traces.select("trace_id", _pair()), "trace_id")
 
 
 def presession_frame(traces: DataFrame, predictions: DataFrame) -> DataFrame:
     """One row per trace with a known outcome: the newest earlier score, the counters, the outcome.
 
     ``prior_score`` and ``prior_scored_at`` are NULL where no score was made
-    before the session's start.
+    before the session's start.  Of scores made at the same time, the largest counts.
     """
     sessions = traces.where(F.col("session_correct").isNotNull()).select(
         _pair(),
@@ -64,15 +69,17 @@ def presession_frame(traces: DataFrame, predictions: DataFrame) -> DataFrame:
         _micros(F.col("scored_at")).alias("_at"),
         F.lit(1).alias("_is_score"),
         F.col("p_recall_hat").alias("_score"),
-        F.struct(F.col("p_recall_hat").alias("score"), "scored_at").alias("_made"),
     )
     line = sessions.unionByName(scores, allowMissingColumns=True)
     order = ["_at", "_is_score", "_score", "trace_id"]
-    return last_known(line, ["pair"], order, "_made", "_prior", wanted=F.col("_is_score") == 0).select(
+    made = F.when(F.col("_is_score") == 1, F.struct("_score", "_at"))
+    kept = ["trace_id", "_at", *COUNTERS, "is_correct"]
+    known = last_known(line, ["pair"], order, made, "_prior", wanted=F.col("_is_score") == 0, columns=kept)
+    return known.select(
         "trace_id",
         F.expr("_at div 1000000").alias("timestamp"),
-        F.col("_prior.score").alias("prior_score"),
-        F.col("_prior.scored_at").alias("prior_scored_at"),
+        F.col("_prior._score").alias("prior_score"),
+        _utc(F.col("_prior._at")).alias("prior_scored_at"),
         *COUNTERS,
         "is_correct",
     )

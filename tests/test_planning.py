@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retention_analytics.operators import ordered, presession, schedule
 from retention_analytics.operators.newton import INTERCEPT, fit_log_odds
 from retention_analytics.plans import context, planning
+from retention_analytics.storage import written
 
 TRACES = (
     "trace_id long, user_id string, lexeme_id string, timestamp long, delta long, p_recall double, "
@@ -130,6 +131,21 @@ def test_last_known_over_small_batches_shuffles_rows_once(spark):
     assert "hashpartitioning" not in got._jdf.queryExecution().toString()
 
 
+def test_last_known_writes_only_what_is_asked_for(spark, monkeypatch):
+    """Keys that aren't returned are written at the edges of chunks only, where values cross over."""
+    tables = []
+    monkeypatch.setattr(ordered, "written", lambda frame, name: tables.append(written(frame, name)) or tables[-1])
+    rows = [(i, f"k{i // 40:02d}", float(i) if i % 20 == 3 else None) for i in range(800)]
+    frame = spark.createDataFrame(rows, "id long, key string, number double")
+    value = F.when(F.col("number").isNotNull(), F.struct("number", "id"))
+    got = ordered.last_known(frame, ["key"], ["id"], value, "known", num_chunks=5, columns=["id"])
+    assert got.columns == ["id", "known"]
+    assert {r["id"]: r["known"] and r["known"]["id"] for r in got.collect()} == {
+        i: None if i % 40 < 3 else i - (i - 3) % 20 for i in range(800)
+    }
+    assert tables[0].where("_key is not null").count() <= 5 * 41
+
+
 def test_later_scores_do_not_leak(spark):
     """Scores made at or after a session, for it or for others, change nothing about it."""
     traces = spark.createDataFrame(
