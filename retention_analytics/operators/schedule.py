@@ -38,9 +38,14 @@ def latest_practice(traces: DataFrame) -> DataFrame:
     """Per learner and word: hours since the last practice, and the history after it.
 
     "Now" is the time of the newest trace.  Missing counters count as 0.
+
+    Finding the last row sorts rows.  They are dealt out first, since one split of
+    a dense file can hold more of them than a task can sort in memory; the rows of
+    one learner and word may still lie in many tasks.
     """
     counters = ["history_seen", "history_correct", "session_seen", "session_correct"]
-    last = traces.groupBy("user_id", "lexeme_id").agg(
+    order = ["user_id", "lexeme_id", "timestamp", "trace_id"]
+    last = traces.select(*order, *counters).repartitionByRange(*order).groupBy("user_id", "lexeme_id").agg(
         F.max_by(F.struct("timestamp", *counters), F.struct("timestamp", "trace_id")).alias("_last")
     )
     now = traces.agg(F.max("timestamp")).first()[0]

@@ -146,6 +146,12 @@ def test_last_known_writes_only_what_is_asked_for(spark, monkeypatch):
     assert tables[0].where("_key is not null").count() <= 5 * 41
 
 
+def test_last_practice_sorts_rows_after_they_are_dealt_out(spark):
+    traces = spark.createDataFrame([(1, "u", "w", 1000, 10, 1.0, 1, 1, 1, 1)], TRACES)
+    plan = schedule.latest_practice(traces)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("partial_max_by") < plan.index("rangepartitioning")
+
+
 def test_later_scores_do_not_leak(spark):
     """Scores made at or after a session, for it or for others, change nothing about it."""
     traces = spark.createDataFrame(
