@@ -58,9 +58,10 @@ def fit_logistic(train: DataFrame, features: list[str], c: float = 1.0, max_iter
     """Minimize summed log-loss + ||w||^2 / (2C) on unscaled features, intercept free.
 
     MLlib minimizes mean log-loss + regParam ||w||^2 / 2, so regParam is
-    1 / (C * n_train) for the same optimum.
+    1 / (C * n_train) for the same optimum.  MLlib keeps the rows in memory as
+    blocks of numbers, so they are not cached here as well.
     """
-    data = _assemble(train, features).cache()
+    data = _assemble(train, features)
     n = data.count()
     lr = LogisticRegression(
         featuresCol="features",
@@ -73,7 +74,6 @@ def fit_logistic(train: DataFrame, features: list[str], c: float = 1.0, max_iter
         tol=1e-10,
     )
     model = lr.fit(data)
-    data.unpersist()
     return FittedLogistic(model, features, n)
 
 

@@ -1,4 +1,4 @@
-"""Forest importances from splits written down by hand."""
+"""Forest importances from splits written down by hand, and how classifiers hold their rows."""
 
 import pytest
 
@@ -28,3 +28,16 @@ def test_dense_files_are_spread_over_tasks(spark, monkeypatch):
     data = classify._in_small_partitions(classify._assemble(rows, ["a"]))
     sizes = data.rdd.glom().map(len).collect()
     assert len(sizes) == 10 and sum(sizes) == 1000 and max(sizes) < 200
+
+
+def test_rows_of_a_logistic_fit_are_kept_in_memory_once(spark, monkeypatch):
+    given, fit = [], classify.LogisticRegression.fit
+
+    def watched(self, rows):
+        given.append(rows.is_cached)
+        return fit(self, rows)
+
+    monkeypatch.setattr(classify.LogisticRegression, "fit", watched)
+    rows = spark.range(200).selectExpr("id AS trace_id", "int(id % 3 = 0) AS is_correct", "id % 7 AS a")
+    assert classify.fit_logistic(rows, ["a"]).n_train == 200
+    assert given == [False]
